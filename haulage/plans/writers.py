@@ -1,0 +1,40 @@
+"""Writing job results as stored tables.
+
+Writes are idempotent: a table is replaced as a whole (or per partition),
+so a retried or repeated run never appends a second copy.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def as_of_tag(as_of) -> str:
+    """A path-safe tag for a reporting clock."""
+    return str(as_of).replace(" ", "T").replace(":", "")
+
+
+def write_partitioned(df: DataFrame, path: str, partition_col: str, expr: F.Column) -> None:
+    """Replace the table at ``path``, partitioned by ``partition_col``.
+
+    Rows are not shuffled by the partition value first: with few distinct
+    values (months) that would send a whole month to one task. Each task
+    writes the partitions it holds instead.
+    """
+    (
+        df.withColumn(partition_col, expr)
+        .write.mode("overwrite")
+        .partitionBy(partition_col)
+        .parquet(path)
+    )
+
+
+def write_table(df: DataFrame, path: str) -> None:
+    """Replace the table at ``path``."""
+    df.write.mode("overwrite").parquet(path)
+
+
+def read_back(spark: SparkSession, path: str, columns) -> DataFrame:
+    """Read a stored table with the given column order."""
+    return spark.read.parquet(path).select(*columns)
