@@ -114,36 +114,38 @@ def age_bucket(balance, age, buckets, overdue_label: str, closed_label: str) ->
     return expr.otherwise(F.lit(overdue_label))
 
 
+_SIZE_CHECKS: dict = {}
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """Broadcast a lookup side only after checking that it is small.
 
-    The count runs one cheap job on the (already reduced) lookup table. A
-    side above ``max_rows`` is returned unchanged and joins by shuffle.
+    The count runs one cheap job on the (already reduced) lookup table; the
+    verdict is remembered per session and plan. A side above ``max_rows``
+    is returned unchanged and joins by shuffle (AQE may still broadcast it
+    at run time from measured sizes).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    if key not in _SIZE_CHECKS:
+        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _SIZE_CHECKS[key] else df
 
 
-def div_half_up(num, den, places: int, num_scale: int, den_scale: int) -> Column:
+def div_half_up(num, den, places: int, den_scale: int = 3) -> Column:
     """``num / den`` rounded half away from zero to ``places``, exactly.
 
-    Both operands are scaled to whole numbers and divided with integer
-    arithmetic on decimal(38,0), so the result never depends on an
-    intermediate rounding. NULL when ``den`` is 0 or either side is NULL.
+    Decimal division already rounds half up at its own (larger) result
+    scale; rounding that again to ``places`` is exact except when the first
+    rounding lands precisely on a half-way point. Only then is the exact
+    quotient compared with the half-way point by multiplication, and the
+    result moved toward zero if the quotient lay below it. ``den`` must
+    have at most ``den_scale`` decimals. NULL when ``den`` is 0.
     """
-    n = (_col(num) * F.lit(10**num_scale)).cast("decimal(38,0)")
-    d = (_col(den) * F.lit(10**den_scale)).cast("decimal(38,0)")
-    shift = den_scale - num_scale + places
-    if shift >= 0:
-        m = n * F.lit(10**shift).cast("decimal(38,0)")
-        d_eff = d
-    else:
-        m = n
-        d_eff = d * F.lit(10 ** (-shift)).cast("decimal(38,0)")
-    m = m.cast("decimal(38,0)")
-    d_eff = d_eff.cast("decimal(38,0)")
-    top = (F.abs(m) * 2 + F.abs(d_eff)).cast("decimal(38,0)")
-    bottom = (F.abs(d_eff) * 2).cast("decimal(38,0)")
-    q = ((top - F.pmod(top, bottom)) / bottom).cast("decimal(38,0)")
-    signed = F.when((m < 0) != (d_eff < 0), -q).otherwise(q)
-    return F.when(d_eff != 0, (signed / F.lit(10**places)).cast(f"decimal(38,{places})"))
+    r = F.try_divide(_col(num), _col(den))
+    rounded = F.round(r, places)
+    b = r.cast(f"decimal(24,{places + 1})")
+    half = F.lit(5 * 10 ** -(places + 1)).cast(f"decimal(4,{places + 1})")
+    tie = (r == b) & (F.pmod(F.abs(b) * F.lit(10 ** (places + 1)), F.lit(10)) == 5)
+    beyond = F.abs(b * _col(den).cast(f"decimal(18,{den_scale})")) > F.abs(_col(num))
+    toward_zero = F.when(r > 0, b - half).otherwise(b + half)
+    return F.when(tie & beyond, toward_zero).otherwise(rounded)

@@ -64,8 +64,10 @@ def _shares(groups: DataFrame, weight: str, hire: DataFrame, keys=TRIP_KEYS) ->
     big_w = zero_if_null("W").cast("decimal(20,3)")
     c = zero_if_null("C")
     h = zero_if_null("hire_total").cast("decimal(20,2)")
-    by_weight = div_half_up(h * w, big_w, 6, 5, 3)
-    by_count = div_half_up(h, c, 6, 2, 0)
+    # Both quotients have result type decimal(38,6): the division itself
+    # rounds half up to 6 places, from an exact quotient.
+    by_weight = F.try_divide(h * w, big_w)
+    by_count = F.try_divide(h.cast("decimal(38,2)"), c)
     return (
         groups.join(totals, list(keys), "left")
         .join(hire, list(keys), "left")
@@ -147,7 +149,7 @@ def trip_cost_shares_cent_exact(manifest: DataFrame, trips: DataFrame) -> DataFr
     # Trip total in cents: the whole hire when split by weight, else the
     # rounded sum of the G equal shares.
     total = F.when(by_weight, hc).when(
-        by_count, div_half_up(hc * g, c, 0, 0, 0).cast("decimal(38,0)")
+        by_count, div_half_up(hc * g, c, 0, den_scale=0).cast("decimal(38,0)")
     ).otherwise(F.lit(0))
     trip = Window.partitionBy(*TRIP_KEYS)
     ranked = trip.orderBy(F.col("remainder").desc(), F.col("shipment_no").asc_nulls_last())

@@ -33,7 +33,7 @@ def revenue_columns() -> dict[str, F.Column]:
         "revenue_incl_gst": round_half_up(total, 2, MONEY),
         # revenue / (kg / 1000) == revenue * 1000 / kg, computed exactly.
         "revenue_per_mt": F.when(
-            weight > 0, div_half_up(sub * 1000, weight, 2, 2, 3)
+            weight > 0, div_half_up(sub * 1000, weight, 2)
         ).cast(MONEY),
     }
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulage.config import DEFAULT_RULES, Rules
-from haulage.functions import div_half_up, is_active, pincode_key, zero_if_null
+from haulage.functions import is_active, pincode_key, zero_if_null
 from haulage.operators.dimensions import Lookups
 
 
@@ -135,9 +135,8 @@ def volumetric_totals(volumetric: DataFrame) -> DataFrame:
 
 
 def charged_weight_mt() -> F.Column:
-    return div_half_up(zero_if_null("charged_weight_round_off"), F.lit(1000), 3, 3, 0).cast(
-        "decimal(18,3)"
-    )
+    # kg / 1000 is exact at the division's scale, so one rounding suffices.
+    return F.round(zero_if_null("charged_weight_round_off") / 1000, 3).cast("decimal(18,3)")
 
 
 def base_shipments(tables, rules: Rules = DEFAULT_RULES, lookups: Lookups | None = None):
