@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from haulage.config import DEFAULT_RULES, Rules
 from haulage.functions import as_of_literal, calendar_days, month_start
-from haulage.operators.dimensions import Lookups
 from haulage.operators.shipments import active_shipments, routed_shipments
 from haulage.operators.sla import first_attempt, latest_attempt, sla_rule, with_sla
 
@@ -181,4 +180,3 @@ def sla_at_risk_watchlist(tables, as_of=None, hours: int = 24, rules: Rules = DE
     )
 
 
-_unused = Lookups

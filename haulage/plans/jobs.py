@@ -9,11 +9,21 @@ folder first and return the stored table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from haulage.config import DEFAULT_AS_OF, DEFAULT_RULES
 from haulage.functions import month_start
-from haulage.operators import allocation, billing, dimensions, report, revenue, shipments, sla
+from haulage.operators import (
+    allocation,
+    billing,
+    commercial,
+    delivery,
+    dimensions,
+    receivables,
+    report,
+    revenue,
+    shipments,
+    sla,
+)
 from haulage.plans.workspace import table_location
 from haulage.plans.writers import as_of_tag, read_back, write_partitioned
 from haulage.sources import Tables
@@ -160,5 +170,115 @@ def shipment_metrics_filtered(
     )
 
 
-__all__ = [name for name in dir() if not name.startswith("_")]
-_unused = F
+# ---- delivery performance ----------------------------------------------------
+
+
+def attempts_per_shipment(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.attempts_per_shipment(_tables(spark, root).fct_delivery_run_sheet)
+
+
+def daily_delivery_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.daily_delivery_outcomes(_tables(spark, root).fct_delivery_run_sheet)
+
+
+def undelivered_reason_pareto(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.undelivered_reason_pareto(_tables(spark, root).fct_delivery_run_sheet)
+
+
+def first_attempt_delivery_rate(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.first_attempt_delivery_rate(_tables(spark, root))
+
+
+def branch_sla_performance(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.branch_sla_performance(_tables(spark, root))
+
+
+def customer_sla_scorecard(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return delivery.customer_sla_scorecard(_tables(spark, root), as_of)
+
+
+def excused_delay_impact(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return delivery.excused_delay_impact(_tables(spark, root), as_of)
+
+
+def open_shipment_backlog(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return delivery.open_shipment_backlog(_tables(spark, root), as_of)
+
+
+def sla_at_risk_watchlist(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return delivery.sla_at_risk_watchlist(_tables(spark, root), as_of)
+
+
+# ---- receivables -------------------------------------------------------------
+
+
+def ageing_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return receivables.ageing_summary(_tables(spark, root), as_of)
+
+
+def customer_ageing_summary(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return receivables.customer_ageing_summary(_tables(spark, root), as_of)
+
+
+def credit_overdue_bills(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return receivables.credit_overdue_bills(_tables(spark, root), as_of)
+
+
+def collections_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return receivables.collections_monthly(_tables(spark, root).fct_billing)
+
+
+def unbilled_delivered_shipments(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return receivables.unbilled_delivered_shipments(_tables(spark, root), as_of)
+
+
+def bill_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return receivables.bill_reconciliation(_tables(spark, root))
+
+
+def billing_intake(spark: SparkSession, root: str) -> DataFrame:
+    return billing.billing_intake(_tables(spark, root).fct_billing)
+
+
+# ---- commercial --------------------------------------------------------------
+
+
+def customer_profitability_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return commercial.customer_profitability_monthly(_tables(spark, root))
+
+
+def lane_profitability(spark: SparkSession, root: str) -> DataFrame:
+    return commercial.lane_profitability(_tables(spark, root))
+
+
+def lane_scorecard(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per lane and month, from the stored report for this clock."""
+    return commercial.lane_scorecard(shipment_metrics(spark, root, as_of))
+
+
+def revenue_ytd_by_fiscal_year(spark: SparkSession, root: str) -> DataFrame:
+    return commercial.revenue_ytd_by_fiscal_year(_tables(spark, root))
+
+
+def top_customers_monthly(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return commercial.top_customers_monthly(_tables(spark, root), k)
+
+
+def gst_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return commercial.gst_reconciliation(_tables(spark, root).fct_shipment)
+
+
+def oda_surcharge_summary(spark: SparkSession, root: str) -> DataFrame:
+    return commercial.oda_surcharge_summary(_tables(spark, root))
+
+
+def freight_rate_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return commercial.freight_rate_outliers(_tables(spark, root))
+
+
+def lane_yield_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return commercial.lane_yield_percentiles(_tables(spark, root))
+
+
+def transit_time_by_lane(spark: SparkSession, root: str) -> DataFrame:
+    return commercial.transit_time_by_lane(_tables(spark, root))
