@@ -46,17 +46,20 @@ def amount_issues() -> F.Column:
     return F.filter(F.array(*flags), lambda x: x.isNotNull())
 
 
+INTAKE_COLUMNS = (
+    *BILL_KEYS,
+    "bill_number",
+    "customer_id",
+    "bill_date",
+    "closing_date",
+    *AMOUNTS,
+    "amount_issues",
+)
+
+
 def billing_intake(bills: DataFrame) -> DataFrame:
     """Bill headers once per bill, amounts parsed, unreadable amounts listed."""
-    return parsed_bills(bills).select(
-        *BILL_KEYS,
-        "bill_number",
-        "customer_id",
-        "bill_date",
-        "closing_date",
-        *AMOUNTS,
-        amount_issues().alias("amount_issues"),
-    )
+    return parsed_bills(bills).withColumn("amount_issues", amount_issues()).select(*INTAKE_COLUMNS)
 
 
 def shipment_billing(

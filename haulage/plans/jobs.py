@@ -10,14 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from haulage.config import DEFAULT_AS_OF, DEFAULT_RULES
 from haulage.functions import month_start
 from haulage.operators import (
     allocation,
+    approximate,
     billing,
     commercial,
     delivery,
     dimensions,
+    graphs,
+    linehaul,
+    quality,
     receivables,
     report,
     revenue,
@@ -25,7 +31,7 @@ from haulage.operators import (
     sla,
 )
 from haulage.plans.workspace import table_location
-from haulage.plans.writers import as_of_tag, read_back, write_partitioned
+from haulage.plans.writers import as_of_tag, read_back, write_partitioned, write_table
 from haulage.sources import Tables
 
 
@@ -237,7 +243,22 @@ def bill_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def billing_intake(spark: SparkSession, root: str) -> DataFrame:
-    return billing.billing_intake(_tables(spark, root).fct_billing)
+    """Parse bill headers once per bill into a stored table, quarantining unreadable amounts.
+
+    The parsed table keeps the original amount text beside the decimals;
+    the quarantine table is read from it, so the headers are parsed once.
+    """
+    parsed = billing.parsed_bills(_tables(spark, root).fct_billing).withColumn(
+        "amount_issues", billing.amount_issues()
+    )
+    path = table_location(spark, "billing_intake", "bills")
+    write_table(parsed, path)
+    stored = spark.read.parquet(path)
+    write_table(
+        stored.where(F.size("amount_issues") > 0),
+        table_location(spark, "billing_intake", "quarantine"),
+    )
+    return stored.select(*billing.INTAKE_COLUMNS)
 
 
 # ---- commercial --------------------------------------------------------------
@@ -282,3 +303,118 @@ def lane_yield_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 def transit_time_by_lane(spark: SparkSession, root: str) -> DataFrame:
     return commercial.transit_time_by_lane(_tables(spark, root))
+
+
+# ---- intake and integrity ----------------------------------------------------
+
+
+def _split_store(spark: SparkSession, df: DataFrame, name: str, flag: str) -> str:
+    """Write rows once, split by a boolean flag into two folders of one table.
+
+    ``<path>/<flag>=true`` is the clean table and ``<flag>=false`` the
+    quarantine; every input row lands in exactly one of them.
+    """
+    path = table_location(spark, name)
+    df.write.mode("overwrite").partitionBy(flag).parquet(path)
+    return path
+
+
+def shipment_intake_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Check every booking; store clean and quarantined bookings; return the verdicts."""
+    t = _tables(spark, root)
+    checked = quality.validated_shipments(t.fct_shipment, t.dim_customer, t.dim_pincode)
+    path = _split_store(spark, checked, "shipment_intake", "valid")
+    return spark.read.parquet(path).select(
+        "id", "shipment_no", "issues", F.col("valid").cast("boolean").alias("valid")
+    )
+
+
+def delivery_run_sheet_intake(spark: SparkSession, root: str) -> DataFrame:
+    """Load attempts once per entry; store clean and quarantined attempts; return them all."""
+    t = _tables(spark, root)
+    checked = quality.run_sheet_intake(t.fct_delivery_run_sheet, t.fct_shipment).withColumn(
+        "clean", F.size("issues") == 0
+    )
+    path = _split_store(spark, checked, "delivery_run_sheet_intake", "clean")
+    return spark.read.parquet(path).select(*quality.RUN_SHEET_INTAKE_COLUMNS)
+
+
+def shipment_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return quality.shipment_duplicates(_tables(spark, root).fct_shipment)
+
+
+def billing_integrity(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return quality.billing_integrity(t.fct_billing_details, t.fct_billing, t.fct_shipment)
+
+
+def linehaul_integrity(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return linehaul.linehaul_integrity(t.fct_linehaul_manifest, t.fct_linehaul_trips, t.fct_shipment)
+
+
+# ---- linehaul operations -----------------------------------------------------
+
+
+def trip_cost_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return linehaul.trip_cost_reconciliation(t.fct_linehaul_manifest, t.fct_linehaul_trips)
+
+
+def trip_utilization(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return linehaul.trip_utilization(t.fct_linehaul_manifest, t.fct_linehaul_trips, t.dim_vehicle)
+
+
+def shipment_linehaul_legs(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return linehaul.shipment_linehaul_legs(t.fct_linehaul_manifest, t.fct_linehaul_trips)
+
+
+def branch_pair_linehaul_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return linehaul.branch_pair_linehaul_summary(t.fct_linehaul_manifest, t.fct_linehaul_trips)
+
+
+def vehicle_load_factor_monthly(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return linehaul.vehicle_load_factor_monthly(t.fct_linehaul_manifest, t.fct_linehaul_trips, t.dim_vehicle)
+
+
+def manifest_weight_variance(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return linehaul.manifest_weight_variance(t.fct_linehaul_manifest, t.fct_shipment)
+
+
+# ---- graphs --------------------------------------------------------------------
+
+
+def shipment_trip_components(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.shipment_trip_components(_tables(spark, root).fct_linehaul_manifest)
+
+
+def bill_reconciliation_groups(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.bill_reconciliation_groups(_tables(spark, root).fct_billing_details)
+
+
+def branch_hop_distance(spark: SparkSession, root: str) -> DataFrame:
+    return graphs.branch_hop_distance(_tables(spark, root).fct_linehaul_trips)
+
+
+# ---- estimates and samples -----------------------------------------------------
+
+
+def approx_distinct_customers_per_lane(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_distinct_customers_per_lane(_tables(spark, root))
+
+
+def approx_transit_percentiles_by_lane(spark: SparkSession, root: str) -> DataFrame:
+    return approximate.approx_transit_percentiles_by_lane(_tables(spark, root))
+
+
+def top_destination_pincodes_approx(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    return approximate.top_destination_pincodes(_tables(spark, root).fct_shipment, k)
+
+
+def audit_sample_by_lane(spark: SparkSession, root: str, seed: int = 42, k: int = 5) -> DataFrame:
+    return approximate.audit_sample_by_lane(_tables(spark, root), seed, k)
