@@ -49,7 +49,7 @@ def trip_hire(trips: DataFrame, keys=TRIP_KEYS) -> DataFrame:
     )
 
 
-def _shares(groups: DataFrame, weight: str, hire: DataFrame, keys=TRIP_KEYS) -> DataFrame:
+def cost_shares(groups: DataFrame, weight: str, hire: DataFrame, keys=TRIP_KEYS) -> DataFrame:
     """Attach trip weight W, docket count C, hire H and the 6-place share.
 
     share = H*w/W when W > 0, else H/C when C > 0, else 0. Groups whose key
@@ -85,7 +85,7 @@ def _shares(groups: DataFrame, weight: str, hire: DataFrame, keys=TRIP_KEYS) ->
 def trip_cost_share_frame(manifest: DataFrame, trips: DataFrame) -> DataFrame:
     """Docket groups with W, C, G, H, header count and share (internal columns)."""
     groups = trip_shipment_weight(manifest)
-    return _shares(groups, "shipment_linehaul_weight_kg", trip_hire(trips))
+    return cost_shares(groups, "shipment_linehaul_weight_kg", trip_hire(trips))
 
 
 def trip_cost_shares(manifest: DataFrame, trips: DataFrame) -> DataFrame:
@@ -109,9 +109,13 @@ def shipment_linehaul_cost(manifest: DataFrame, trips: DataFrame) -> DataFrame:
     Leftover cents are not redistributed. The weight total counts each group
     once per header row of its trip (once when the trip has no header).
     """
-    f = trip_cost_share_frame(manifest, trips)
+    return docket_costs(trip_cost_share_frame(manifest, trips))
+
+
+def docket_costs(share_frame: DataFrame) -> DataFrame:
+    """Per docket: summed shares rounded once, and weight counted per header row."""
     return (
-        f.where(F.col("shipment_no").isNotNull())
+        share_frame.where(F.col("shipment_no").isNotNull())
         .groupBy("shipment_no")
         .agg(
             F.round(F.sum("share"), 2).cast("decimal(18,2)").alias("allocated_linehaul_cost"),
@@ -193,7 +197,7 @@ def allocate_by_volumetric_weight(
         .join(docket_cft_weight(volumetric), "shipment_no", "left")
         .withColumn("cft_weight_kg", zero_if_null("cft_weight_kg").cast("decimal(18,3)"))
     )
-    f = _shares(groups, "cft_weight_kg", trip_hire(trips))
+    f = cost_shares(groups, "cft_weight_kg", trip_hire(trips))
     return (
         f.where(F.col("shipment_no").isNotNull())
         .groupBy("shipment_no")
@@ -217,7 +221,7 @@ def allocate_run_cost(
     groups = run_lines.groupBy(*run_keys, "shipment_no").agg(
         F.sum(zero_if_null(weight)).cast("decimal(18,3)").alias("weight_kg")
     )
-    f = _shares(groups, "weight_kg", trip_hire(run_costs, run_keys), keys=run_keys)
+    f = cost_shares(groups, "weight_kg", trip_hire(run_costs, run_keys), keys=run_keys)
     return (
         f.where(F.col("shipment_no").isNotNull())
         .groupBy("shipment_no")

@@ -33,6 +33,7 @@ from haulage.operators import (
 from haulage.plans.workspace import table_location
 from haulage.plans.writers import as_of_tag, read_back, write_partitioned, write_table
 from haulage.sources import Tables
+from haulage.streaming import streams
 
 
 def _tables(spark: SparkSession, root: str) -> Tables:
@@ -418,3 +419,28 @@ def top_destination_pincodes_approx(spark: SparkSession, root: str, k: int = 20)
 
 def audit_sample_by_lane(spark: SparkSession, root: str, seed: int = 42, k: int = 5) -> DataFrame:
     return approximate.audit_sample_by_lane(_tables(spark, root), seed, k)
+
+
+# ---- streams -------------------------------------------------------------------
+# Each call processes every row present in the source folder and returns the
+# kept-current table; a later call resumes from the stream's checkpoint.
+
+
+def delivery_attempts_stream_latest(spark: SparkSession, root: str) -> DataFrame:
+    return streams.delivery_attempts_stream_latest(spark, root)
+
+
+def sla_status_stream(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return streams.sla_status_stream(spark, root, as_of)
+
+
+def linehaul_cost_stream(spark: SparkSession, root: str) -> DataFrame:
+    return streams.linehaul_cost_stream(spark, root)
+
+
+def daily_delivery_outcomes_stream(spark: SparkSession, root: str) -> DataFrame:
+    return streams.daily_delivery_outcomes_stream(spark, root)
+
+
+def customer_outstanding_stream(spark: SparkSession, root: str) -> DataFrame:
+    return streams.customer_outstanding_stream(spark, root)

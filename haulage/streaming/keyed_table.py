@@ -1,0 +1,121 @@
+"""A parquet table kept current by key, for micro-batch upserts.
+
+Rows are spread over ``buckets`` folders by a hash of the key. An upsert
+reads only the buckets its keys fall in, replaces the rows of those keys,
+and rewrites just those buckets with dynamic partition overwrite; other
+buckets are not touched. Replaying the same batch gives the same content,
+so a micro-batch that is run again after a failure changes nothing more.
+
+The merged buckets are checkpointed before they are written, so the write
+never reads the folders it is replacing.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from haulage.plans.workspace import shared_root
+
+BUCKET = "_bucket"
+
+
+def bucket_of(keys: list[str], buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS")))
+
+
+class KeyedTable:
+    """Upsert and delete by key on a bucketed parquet folder."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: list[str],
+        buckets: int = 64,
+        bucket_keys: list[str] | None = None,
+    ):
+        self.spark = spark
+        self.path = path
+        self.keys = list(keys)
+        self.buckets = buckets
+        # Rows that share bucket_keys share a bucket, so they can be read together.
+        self.bucket_keys = list(bucket_keys or keys)
+
+    def _bucket(self) -> F.Column:
+        return bucket_of(self.bucket_keys, self.buckets)
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """Stored rows whose ``bucket_keys`` appear in ``keys`` (reads only their buckets)."""
+        k = keys.select(*self.bucket_keys).distinct().withColumn(BUCKET, self._bucket())
+        stored = self.spark.read.parquet(self.path)
+        touched = k.select(BUCKET).distinct()
+        cond = [F.col(f"s.{c}").eqNullSafe(F.col(f"k.{c}")) for c in self.bucket_keys]
+        return (
+            stored.join(touched, BUCKET, "left_semi")
+            .alias("s")
+            .join(k.drop(BUCKET).alias("k"), cond, "left_semi")
+            .drop(BUCKET)
+        )
+
+    def exists(self) -> bool:
+        return _exists(self.spark, self.path)
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path).drop(BUCKET)
+
+    def _write(self, df: DataFrame, mode: str = "overwrite") -> None:
+        (
+            df.write.mode(mode)
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )
+
+    def replace_all(self, df: DataFrame) -> None:
+        """Write ``df`` as the whole table."""
+        (
+            df.withColumn(BUCKET, self._bucket())
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )
+
+    def upsert(self, rows: DataFrame, deletes: DataFrame | None = None) -> None:
+        """Replace rows by key with ``rows``; drop the keys listed in ``deletes``.
+
+        ``rows`` holds at most one row per key, with the table's columns.
+        """
+        shared_root(self.spark)
+        changed = rows.withColumn(BUCKET, self._bucket())
+        gone = None
+        if deletes is not None:
+            gone = deletes.select(*self.keys).withColumn(BUCKET, self._bucket())
+        if not self.exists():
+            self._write(changed)
+            return
+        touched = changed.select(BUCKET)
+        if gone is not None:
+            touched = touched.unionByName(gone.select(BUCKET))
+        touched = touched.distinct()
+        keyset = changed.select(BUCKET, *self.keys)
+        if gone is not None:
+            keyset = keyset.unionByName(gone)
+        cond = [F.col(f"o.{k}").eqNullSafe(F.col(f"k.{k}")) for k in [BUCKET, *self.keys]]
+        old = self.spark.read.parquet(self.path).join(touched, BUCKET, "left_semi")
+        kept = old.alias("o").join(keyset.alias("k"), cond, "left_anti")
+        merged = kept.unionByName(changed.select(*kept.columns))
+        # A reliable checkpoint materialises the merge before the overwrite
+        # removes the files it was read from.
+        merged = merged.checkpoint(eager=True)
+        self._write(merged)
