@@ -30,7 +30,7 @@ from haulage.operators import (
     shipments,
     sla,
 )
-from haulage.plans.workspace import table_location
+from haulage.plans.workspace import source_location
 from haulage.plans.writers import as_of_tag, read_back, write_partitioned, write_table
 from haulage.sources import Tables
 from haulage.streaming import streams
@@ -143,12 +143,12 @@ def shipment_receivables_ageing(spark: SparkSession, root: str, as_of=DEFAULT_AS
 # ---- the report ------------------------------------------------------------
 
 
-def store_report(spark: SparkSession, df: DataFrame, name: str, as_of) -> DataFrame:
+def store_report(spark: SparkSession, root: str, df: DataFrame, name: str, as_of) -> DataFrame:
     """Write a report for one clock, partitioned by booking month, and read it back.
 
     The folder is per ``as_of``; a rerun for the same clock replaces it.
     """
-    path = table_location(spark, name, f"as_of={as_of_tag(as_of)}")
+    path = source_location(spark, root, name, f"as_of={as_of_tag(as_of)}")
     write_partitioned(df, path, "shipment_month", month_start("shipment_date"))
     return read_back(spark, path, report.REPORT_COLUMNS)
 
@@ -156,7 +156,7 @@ def store_report(spark: SparkSession, df: DataFrame, name: str, as_of) -> DataFr
 def shipment_metrics(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The report, stored by booking month for this clock, then returned."""
     df = report.shipment_metrics(_tables(spark, root), as_of=as_of, rules=DEFAULT_RULES)
-    return store_report(spark, df, "shipment_metrics", as_of)
+    return store_report(spark, root, df, "shipment_metrics", as_of)
 
 
 def shipment_metrics_filtered(
@@ -252,12 +252,12 @@ def billing_intake(spark: SparkSession, root: str) -> DataFrame:
     parsed = billing.parsed_bills(_tables(spark, root).fct_billing).withColumn(
         "amount_issues", billing.amount_issues()
     )
-    path = table_location(spark, "billing_intake", "bills")
+    path = source_location(spark, root, "billing_intake", "bills")
     write_table(parsed, path)
     stored = spark.read.parquet(path)
     write_table(
         stored.where(F.size("amount_issues") > 0),
-        table_location(spark, "billing_intake", "quarantine"),
+        source_location(spark, root, "billing_intake", "quarantine"),
     )
     return stored.select(*billing.INTAKE_COLUMNS)
 
@@ -309,13 +309,13 @@ def transit_time_by_lane(spark: SparkSession, root: str) -> DataFrame:
 # ---- intake and integrity ----------------------------------------------------
 
 
-def _split_store(spark: SparkSession, df: DataFrame, name: str, flag: str) -> str:
+def _split_store(spark: SparkSession, root: str, df: DataFrame, name: str, flag: str) -> str:
     """Write rows once, split by a boolean flag into two folders of one table.
 
     ``<path>/<flag>=true`` is the clean table and ``<flag>=false`` the
     quarantine; every input row lands in exactly one of them.
     """
-    path = table_location(spark, name)
+    path = source_location(spark, root, name)
     df.write.mode("overwrite").partitionBy(flag).parquet(path)
     return path
 
@@ -324,7 +324,7 @@ def shipment_intake_validation(spark: SparkSession, root: str) -> DataFrame:
     """Check every booking; store clean and quarantined bookings; return the verdicts."""
     t = _tables(spark, root)
     checked = quality.validated_shipments(t.fct_shipment, t.dim_customer, t.dim_pincode)
-    path = _split_store(spark, checked, "shipment_intake", "valid")
+    path = _split_store(spark, root, checked, "shipment_intake", "valid")
     return spark.read.parquet(path).select(
         "id", "shipment_no", "issues", F.col("valid").cast("boolean").alias("valid")
     )
@@ -336,7 +336,7 @@ def delivery_run_sheet_intake(spark: SparkSession, root: str) -> DataFrame:
     checked = quality.run_sheet_intake(t.fct_delivery_run_sheet, t.fct_shipment).withColumn(
         "clean", F.size("issues") == 0
     )
-    path = _split_store(spark, checked, "delivery_run_sheet_intake", "clean")
+    path = _split_store(spark, root, checked, "delivery_run_sheet_intake", "clean")
     return spark.read.parquet(path).select(*quality.RUN_SHEET_INTAKE_COLUMNS)
 
 

@@ -7,6 +7,7 @@ without that setting gets one only in local mode, as in tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -34,3 +35,16 @@ def shared_root(spark: SparkSession) -> str:
 def table_location(spark: SparkSession, *parts: str) -> str:
     """A stable path for one stored table below the shared folder."""
     return os.path.join(shared_root(spark), "haulage", *parts)
+
+
+def source_tag(root: str) -> str:
+    """A short, stable folder name for one source folder."""
+    return hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+
+
+def source_location(spark: SparkSession, root: str, *parts: str) -> str:
+    """A stable path for a table derived from the source folder ``root``.
+
+    Tables derived from different source folders never share a path.
+    """
+    return table_location(spark, source_tag(root), *parts)
