@@ -12,8 +12,6 @@ never reads the folders it is replacing.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +25,17 @@ def bucket_of(keys: list[str], buckets: int) -> F.Column:
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """True once a write has committed at least one bucket folder under ``path``.
+
+    Dynamic partition overwrite leaves no ``_SUCCESS`` marker, so the
+    committed bucket folders themselves are the sign.
+    """
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS")))
+    if not fs.exists(jpath):
+        return False
+    return any(st.getPath().getName().startswith(f"{BUCKET}=") for st in fs.listStatus(jpath))
 
 
 class KeyedTable:
