@@ -23,6 +23,7 @@ from haulage.operators import (
     dimensions,
     graphs,
     linehaul,
+    models,
     quality,
     receivables,
     report,
@@ -444,3 +445,20 @@ def daily_delivery_outcomes_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_outstanding_stream(spark: SparkSession, root: str) -> DataFrame:
     return streams.customer_outstanding_stream(spark, root)
+
+
+# ---- learned estimates -----------------------------------------------------------
+
+
+def transit_days_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.transit_days_model(_tables(spark, root))
+
+
+def sla_breach_risk_model(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return models.sla_breach_risk_model(_tables(spark, root), as_of=as_of)
+
+
+def bill_payment_risk_model(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _tables(spark, root)
+    customers = dimensions.customer_master(t.dim_customer)
+    return models.bill_payment_risk_model(t.fct_billing, t.fct_billing_details, customers, as_of)
