@@ -31,7 +31,7 @@ from haulage.operators import (
     shipments,
     sla,
 )
-from haulage.plans.workspace import source_location
+from haulage.plans.workspace import snapshot_location
 from haulage.plans.writers import as_of_tag, read_back, write_partitioned, write_table
 from haulage.sources import Tables
 from haulage.streaming import streams
@@ -147,9 +147,9 @@ def shipment_receivables_ageing(spark: SparkSession, root: str, as_of=DEFAULT_AS
 def store_report(spark: SparkSession, root: str, df: DataFrame, name: str, as_of) -> DataFrame:
     """Write a report for one clock, partitioned by booking month, and read it back.
 
-    The folder is per ``as_of``; a rerun for the same clock replaces it.
+    Each run writes a new snapshot below the folder of its clock.
     """
-    path = source_location(spark, root, name, f"as_of={as_of_tag(as_of)}")
+    path = snapshot_location(spark, root, name, f"as_of={as_of_tag(as_of)}")
     write_partitioned(df, path, "shipment_month", month_start("shipment_date"))
     return read_back(spark, path, report.REPORT_COLUMNS)
 
@@ -253,12 +253,13 @@ def billing_intake(spark: SparkSession, root: str) -> DataFrame:
     parsed = billing.parsed_bills(_tables(spark, root).fct_billing).withColumn(
         "amount_issues", billing.amount_issues()
     )
-    path = source_location(spark, root, "billing_intake", "bills")
+    run = snapshot_location(spark, root, "billing_intake")
+    path = f"{run}/bills"
     write_table(parsed, path)
     stored = spark.read.parquet(path)
     write_table(
         stored.where(F.size("amount_issues") > 0),
-        source_location(spark, root, "billing_intake", "quarantine"),
+        f"{run}/quarantine",
     )
     return stored.select(*billing.INTAKE_COLUMNS)
 
@@ -316,7 +317,7 @@ def _split_store(spark: SparkSession, root: str, df: DataFrame, name: str, flag:
     ``<path>/<flag>=true`` is the clean table and ``<flag>=false`` the
     quarantine; every input row lands in exactly one of them.
     """
-    path = source_location(spark, root, name)
+    path = snapshot_location(spark, root, name)
     df.write.mode("overwrite").partitionBy(flag).parquet(path)
     return path
 

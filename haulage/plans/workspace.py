@@ -10,6 +10,8 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -48,3 +50,14 @@ def source_location(spark: SparkSession, root: str, *parts: str) -> str:
     Tables derived from different source folders never share a path.
     """
     return table_location(spark, source_tag(root), *parts)
+
+
+def snapshot_location(spark: SparkSession, root: str, *parts: str) -> str:
+    """A new folder for one run's output of a stored table.
+
+    Every run writes its own snapshot, named by time and a random id, so a
+    DataFrame that reads an earlier run's output stays valid while a later
+    run writes; readers pick the snapshot they were given.
+    """
+    run = f"run={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    return source_location(spark, root, *parts, run)
