@@ -4,6 +4,8 @@ Each statement is an independent account of what the matching operator
 returns; the test suite compares the two.
 """
 
+from haulage.operators.report_sql import BASE_SHIPMENTS
+
 ATTEMPTS = "SELECT DISTINCT ON (detail_id) * FROM fct_delivery_run_sheet"
 
 DAILY_DELIVERY_OUTCOMES = f"""
@@ -41,3 +43,33 @@ SELECT undly_reason_id, CAST(attempts AS BIGINT) AS attempts, CAST(dockets AS BI
        sum(share) OVER (ORDER BY rnk ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_share
 FROM k
 """
+
+FIRST_ATTEMPT_DELIVERY_RATE = f"""
+WITH fa AS (
+  SELECT shipment_no, delivered FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY shipment_no
+      ORDER BY delivery_date ASC NULLS LAST, delivery_time ASC NULLS LAST, detail_id ASC NULLS LAST) AS rn
+    FROM fct_delivery_run_sheet
+  ) WHERE rn = 1
+), b AS ({BASE_SHIPMENTS})
+SELECT b.dest_branch_id, CAST(date_trunc('month', b.shipment_date) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS shipments,
+       CAST(count(*) FILTER (WHERE fa.delivered = 1) AS BIGINT) AS first_attempt_delivered,
+       CAST(count(*) FILTER (WHERE fa.delivered = 1) AS DOUBLE) / count(*) AS rate
+FROM b JOIN fa ON fa.shipment_no = b.shipment_no
+GROUP BY 1, 2
+"""
+
+TRANSIT_TIME_BY_LANE = f"""
+WITH d AS (
+  SELECT lane_name, s.mode_id,
+         date_diff('day', CAST(b.shipment_date AS DATE), CAST(s.delivery_date AS DATE)) AS days
+  FROM ({BASE_SHIPMENTS}) b JOIN fct_shipment s ON s.id = b.shipment_id
+  WHERE s.delivery_date IS NOT NULL
+)
+SELECT lane_name, mode_id, CAST(count(*) AS BIGINT) AS shipments, avg(days) AS mean_days,
+       CAST(quantile_cont(days, 0.5) AS DOUBLE) AS median_days, CAST(quantile_cont(days, 0.9) AS DOUBLE) AS p90_days,
+       CAST(min(days) AS INTEGER) AS min_days, CAST(max(days) AS INTEGER) AS max_days
+FROM d GROUP BY 1, 2
+"""

@@ -101,3 +101,11 @@ SELECT b.fyear, b.bill_id, b.bill_number, b.customer_id, b.grand_total,
        CAST(b.grand_total - coalesce(p.shipments_total, 0) AS DECIMAL(18,2)) AS difference
 FROM b LEFT JOIN per_bill p ON p.fyear = b.fyear AND p.bill_id = b.bill_id
 """
+
+CUSTOMER_OUTSTANDING = f"""
+SELECT customer_id, CAST(count(*) AS BIGINT) AS bills,
+       CAST(count(*) FILTER (WHERE balance_collectable > 0) AS BIGINT) AS open_bills,
+       CAST(sum(coalesce(grand_total, 0)) AS DECIMAL(18,2)) AS billed,
+       CAST(sum(coalesce(balance_collectable, 0)) AS DECIMAL(18,2)) AS outstanding
+FROM ({BILLS}) GROUP BY customer_id
+"""

@@ -67,3 +67,10 @@ SELECT k.month, CAST(rnk AS INTEGER) AS rank, customer_id, CAST(revenue AS DECIM
        CASE WHEN mt.total <> 0 THEN CAST(revenue AS DOUBLE) / CAST(mt.total AS DOUBLE) END AS share_of_month
 FROM k JOIN mt ON mt.month = k.month WHERE rnk <= 10
 """
+
+SHIPMENT_DUPLICATES = f"""
+SELECT shipment_no, CAST(count(*) AS BIGINT) AS booking_rows, list(id ORDER BY id) AS ids,
+       CAST(count(*) FILTER (WHERE {ACTIVE}) AS BIGINT) AS active_rows,
+       min(shipment_date) AS first_booked, max(shipment_date) AS last_booked
+FROM fct_shipment GROUP BY shipment_no HAVING count(*) >= 2
+"""

@@ -22,6 +22,10 @@ CASES = [
     ("revenue_ytd_by_fiscal_year", revenue_sql.REVENUE_YTD_BY_FISCAL_YEAR),
     ("top_customers_monthly", revenue_sql.TOP_CUSTOMERS_MONTHLY),
     ("trip_utilization", linehaul_sql.TRIP_UTILIZATION),
+    ("first_attempt_delivery_rate", delivery_sql.FIRST_ATTEMPT_DELIVERY_RATE),
+    ("transit_time_by_lane", delivery_sql.TRANSIT_TIME_BY_LANE),
+    ("shipment_duplicates", revenue_sql.SHIPMENT_DUPLICATES),
+    ("customer_outstanding_stream", receivables_sql.CUSTOMER_OUTSTANDING),
 ]
 
 
