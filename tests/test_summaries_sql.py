@@ -4,7 +4,7 @@ import pytest
 
 from conftest import data_dir, duck
 from compare import assert_same
-from haulage.operators import delivery_sql, linehaul_sql, receivables_sql, revenue_sql
+from haulage.operators import commercial_sql, delivery_sql, linehaul_sql, receivables_sql, revenue_sql
 from haulage.plans import jobs
 
 CASES = [
@@ -26,6 +26,7 @@ CASES = [
     ("transit_time_by_lane", delivery_sql.TRANSIT_TIME_BY_LANE),
     ("shipment_duplicates", revenue_sql.SHIPMENT_DUPLICATES),
     ("customer_outstanding_stream", receivables_sql.CUSTOMER_OUTSTANDING),
+    ("lane_scorecard", commercial_sql.LANE_SCORECARD),
 ]
 
 
