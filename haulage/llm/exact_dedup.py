@@ -1,9 +1,9 @@
 """Exact duplicates by an exchange of Golomb-coded fingerprints.
 
-Every partition sends the sorted fingerprints of its texts to their owners,
+Every block of documents sends the sorted fingerprints of its texts to their owners,
 Golomb-Rice coded. An owner answers with a bitmap of the fingerprints that
 occur more than once. Only the suspects' texts are then shuffled, grouped by
-their bytes; all other texts never leave their partition.
+their bytes; all other texts stay in their blocks.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ import hashlib
 import pickle
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulage.llm.exchange import ask_owners, owner_bounds
+from haulage.llm.exchange import ask_owners, in_blocks, owner_slices, with_answers
 from haulage.llm.scratch import stored, without
 
 #: Bits of a fingerprint beyond the log2 of the number of documents: one unique text in 2^12 is a false suspect.
@@ -56,10 +57,6 @@ def rice_decode(coded: bytes) -> np.ndarray:
     return np.cumsum(gaps, dtype=np.uint64)
 
 
-def _folded(text: str | None) -> bytes:
-    return (text or "").encode("utf-8", "surrogatepass").lower()  # bytes.lower() changes A-Z only
-
-
 def _repeated(messages: list[bytes]) -> list[bytes]:
     """For each message, the bitmap of its fingerprints that other messages or the sender itself repeat."""
     parts = []
@@ -87,43 +84,42 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     id and its text are kept or dropped together. An empty table gives an
     empty result; other columns of ``docs`` are not read.
     """
-    spark = docs.sparkSession
-    source = docs.select(F.col(id_col).cast("long"), F.col(text_col))
+    text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+    source = in_blocks(docs.select(F.col(id_col).cast("long").alias("doc_id"), text.alias("text")))
     total = source.count()
     bits = min(64, max(1, total).bit_length() + SPARE_BITS)
     owners = 1 + total // PER_OWNER
     shift = 64 - bits
 
-    def fingerprints(rows):
-        return np.fromiter((xxhash.xxh3_64_intdigest(_folded(r[1])) >> shift for r in rows), np.uint64, len(rows))
+    def fingerprints(rows: pa.Table) -> np.ndarray:
+        marks = (xxhash.xxh3_64_intdigest(text.as_py().lower()) >> shift for text in rows["text"])
+        return np.fromiter(marks, np.uint64, len(rows))
 
-    def question(rows):
+    def question(rows: pa.Table):
         keys, counts = np.unique(fingerprints(rows), return_counts=True)
-        bounds = owner_bounds(keys, owners, bits)
-        for owner in range(owners):
-            part = slice(bounds[owner], bounds[owner + 1])
+        for owner, part in enumerate(owner_slices(keys, owners, bits)):
             if len(keys[part]):
                 yield owner, pickle.dumps((rice_encode(keys[part]), np.packbits(counts[part] > 1).tobytes()))
 
-    def judged(pair):
-        rows, bitmaps = pair
+    def judge(rows: pa.Table, bitmaps: dict[int, bytes]) -> pa.Table:
         marks = fingerprints(rows)
         keys = np.unique(marks)
-        bounds = owner_bounds(keys, owners, bits)
+        parts = owner_slices(keys, owners, bits)
         suspect = np.zeros(len(keys), bool)
         for owner, bitmap in bitmaps.items():
-            part = slice(bounds[owner], bounds[owner + 1])
-            suspect[part] = np.unpackbits(np.frombuffer(bitmap, np.uint8), count=len(keys[part]))
-        for row, again in zip(rows, suspect[np.searchsorted(keys, marks)]):
-            folded = _folded(row[1])
-            yield row[0], hashlib.sha256(folded).hexdigest(), bytearray(folded) if again else None
-
-    asked = ask_owners(source.rdd, question, _repeated, owners)
-    rows = stored(
-        spark.createDataFrame(
-            asked.flatMap(judged), "doc_id long, text_sha256 string, suspect binary", verifySchema=False
+            suspect[parts[owner]] = np.unpackbits(np.frombuffer(bitmap, np.uint8), count=len(keys[parts[owner]]))
+        again = suspect[np.searchsorted(keys, marks)].tolist()
+        texts = [text.as_py().lower() for text in rows["text"]]  # bytes.lower() changes A-Z only
+        return pa.table(
+            {
+                "doc_id": rows["doc_id"],
+                "text_sha256": [hashlib.sha256(text).hexdigest() for text in texts],
+                "suspect": pa.array([text if twice else None for text, twice in zip(texts, again)], pa.binary()),
+            }
         )
-    )
+
+    answers = ask_owners(source, question, _repeated)
+    rows = stored(with_answers(source, answers, judge, "doc_id long, text_sha256 string, suspect binary"))
     groups = (
         rows.where(F.col("suspect").isNotNull())
         .groupBy("text_sha256", "suspect")

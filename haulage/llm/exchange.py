@@ -1,68 +1,92 @@
-"""Questions from every partition to the owners of a key range, and the answers back.
-
-A partition often needs a corpus-wide fact about each of its keys: does this
-fingerprint occur elsewhere, how often was this word pair seen. Moving the
-rows to the keys and back costs two shuffles of the rows. Here the rows stay
-where they are: each partition sends its distinct keys to their owners in a
-compact message, the owners answer in the same order, and the answers are
-zipped to the partition that asked.
+"""Questions from blocks of documents to the owners of a key range, and the answers back.
+
+A document often needs a corpus-wide fact about each of its keys: does this
+fingerprint occur elsewhere, how often was this word pair seen. Moving every
+key with its document to the key's owner and back costs two large shuffles.
+Here the documents stay in blocks: a block sends its distinct keys to their
+owners in one compact message each, the owners answer in the same order, and
+the answers meet the block again. The blocks are a table bucketed by block,
+so that the texts themselves are not shuffled.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Callable, Iterable
 
 import numpy as np
-from pyspark import RDD
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from haulage.plans.workspace import shared_root
+
+
+def in_blocks(docs: DataFrame, bits: int = 12) -> DataFrame:
+    """Store ``docs`` with a ``block`` column, bucketed by it, in the shared folder.
+
+    A block is a run of up to 2^``bits`` rows that one task read, so nothing
+    is shuffled. Stored blocks are the same for every later step and retry.
+    """
+    spark = docs.sparkSession
+    name = f"blocks_{uuid.uuid4().hex}"
+    (
+        docs.withColumn("block", F.shiftright(F.monotonically_increasing_id(), bits))
+        .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block")
+        .option("path", os.path.join(shared_root(spark), "llm", name))
+        .option("compression", "zstd")
+        .saveAsTable(name)
+    )
+    blocks = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # from the catalogue only: the files are external to it
+    return blocks
 
 
 def ask_owners(
-    rows: RDD,
-    question: Callable[[list], Iterable[tuple[int, bytes]]],
+    blocks: DataFrame,
+    question: Callable[[pa.Table], Iterable[tuple[int, bytes]]],
     answer: Callable[[list[bytes]], list[bytes]],
-    owners: int,
-) -> RDD:
-    """Pair the rows of each partition with its answers: ``(rows, {owner: answer})``.
-
-    ``question(rows)`` gives one message per owner (0 to ``owners`` - 1);
-    ``answer(messages)`` gets all messages to one owner and returns as many
-    answers in the same order. ``rows`` is read again for the pairing, so
-    answers must not depend on the order of rows inside a partition.
+) -> DataFrame:
+    """The owners' answers to every block: ``block, owner, answer``.
+
+    ``question(rows)`` gives the messages of one block, at most one for each
+    owner; ``answer(messages)`` gets all messages to one owner and returns
+    as many answers in the same order.
     """
-    context = rows.context
-    senders = rows.getNumPartitions()
-
-    def send(sender, items):
-        for owner, message in question(list(items)):
-            yield owner, (sender, message)
-
-    def reply(items):
-        boxes: dict[int, list] = {}
-        for owner, letter in items:
-            boxes.setdefault(owner, []).append(letter)
-        for owner, letters in boxes.items():
-            answers = answer([message for _, message in letters])
-            for (sender, _), text in zip(letters, answers, strict=True):
-                yield sender, (owner, text)
-
-    def same(key):
-        return key
-
-    answers = (
-        rows.mapPartitionsWithIndex(send)
-        .partitionBy(owners, same)
-        .mapPartitions(reply)
-        .partitionBy(max(1, senders), same)
-    )
-    missing = answers.getNumPartitions() - senders
-    if missing:  # zip needs as many partitions on either side
-        rows = rows.union(context.parallelize([], missing))
-    return rows.mapPartitions(lambda items: [list(items)]).zip(
-        answers.mapPartitions(lambda items: [dict(letter for _, letter in items)])
-    )
+
+    def send(rows: pa.Table) -> pa.Table:
+        letters = list(question(rows))
+        block = rows["block"][0].as_py()
+        return pa.table(
+            {
+                "owner": pa.array([owner for owner, _ in letters], pa.int32()),
+                "block": pa.array([block] * len(letters), pa.int64()),
+                "message": pa.array([message for _, message in letters], pa.binary()),
+            }
+        )
+
+    def reply(letters: pa.Table) -> pa.Table:
+        answers = pa.array(answer(letters["message"].to_pylist()), pa.binary())
+        return pa.table({"block": letters["block"], "owner": letters["owner"], "answer": answers})
+
+    letters = blocks.groupBy("block").applyInArrow(send, "owner int, block long, message binary")
+    return letters.groupBy("owner").applyInArrow(reply, "block long, owner int, answer binary")
+
+
+def with_answers(
+    blocks: DataFrame, answers: DataFrame, conclude: Callable[[pa.Table, dict[int, bytes]], pa.Table], schema: str
+) -> DataFrame:
+    """``conclude(rows, {owner: answer})`` for every block."""
+
+    def meet(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        return conclude(rows, dict(zip(replies["owner"].to_pylist(), replies["answer"].to_pylist())))
+
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(meet, schema)
 
 
-def owner_bounds(keys: np.ndarray, owners: int, bits: int = 64) -> np.ndarray:
-    """Where each owner's slice starts in sorted unsigned ``keys`` of ``bits`` bits."""
+def owner_slices(keys: np.ndarray, owners: int, bits: int = 64) -> list[slice]:
+    """Each owner's slice of sorted unsigned ``keys`` of ``bits`` bits."""
     starts = np.array([(i << bits) // owners for i in range(owners)], dtype=np.uint64)
-    return np.append(np.searchsorted(keys, starts), len(keys))
+    cuts = [*np.searchsorted(keys, starts).tolist(), len(keys)]
+    return [slice(a, b) for a, b in zip(cuts, cuts[1:])]

@@ -212,5 +212,5 @@ def judge_quality(docs: DataFrame, rules: list[Rule]) -> DataFrame:
 
 def keep_good(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """The documents that pass, with all their columns, in one pass over ``docs``."""
-    whole = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("document"), "text")
+    whole = docs.select(F.struct(*docs.columns).alias("document"))
     return _measured(whole, "document").where(~base_failed() & verdict(rules)).select("document.*")

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from haulage.llm import exact_dedup, packing, quality_rules, simhash
+from haulage.llm import exact_dedup, language_model, packing, piece_lattice, quality_rules, sharding, simhash, token_lengths
+from haulage.llm.scratch import stored
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,3 +34,26 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and the verdict of rules learned from the labels."""
     docs = _table(spark, folder, "documents")
     return quality_rules.judge_quality(docs, quality_rules.fit_rules(docs, _table(spark, folder, "labels")))
+
+
+def score_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every text by a model of four fifths of the documents; a tenth of those sets its weights."""
+    digest = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
+    return language_model.score_texts(_table(spark, folder, "documents"), digest % 5 == 1, F.floor(digest / 5) % 10 == 0)
+
+
+def token_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Token totals of each source for every context limit."""
+    histogram = token_lengths.length_histogram(_table(spark, folder, "documents"), os.environ["TOKENIZER_DIR"], ["source"])
+    return token_lengths.limit_totals(stored(histogram), ["source"])
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight shards of the documents by consistent hashing of their ids."""
+    return sharding.shard_documents(_table(spark, folder, "documents"), 8)
+
+
+def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every text by the 32k SentencePiece vocabulary, checked by decoding them."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as model:
+        return piece_lattice.encode_documents(_table(spark, folder, "documents"), model.read())

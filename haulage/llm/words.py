@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def utf8(text: str | None) -> bytes:
@@ -17,21 +18,25 @@ def utf8(text: str | None) -> bytes:
 def per_document(docs: DataFrame, schema: str, measure: Callable[[bytes], tuple], *keep: str) -> DataFrame:
     """One row per document: the columns ``keep``, then what ``measure`` returns for its whole text.
 
-    ``keep`` must come from ``docs``; ``schema`` names and types the measured
-    columns. Texts travel in Arrow batches and are measured one at a time.
+    ``schema`` names and types the measured columns. Texts travel in Arrow
+    batches and are measured one at a time. If ``keep`` is a struct that has
+    the text itself, it travels once.
     """
-    source = docs.select(*keep, F.coalesce("text", F.lit("")).cast("binary").alias("_text"))
-    fields = docs.sparkSession.createDataFrame([], schema).schema
+    whole = len(keep) == 1 and docs.schema[keep[0]].dataType.typeName() == "struct"
+    source = docs.select(*keep) if whole else docs.select(*keep, F.col("text").alias("_text"))
+    fields = StructType.fromDDL(schema)
     out = source.drop("_text").schema
     for field in fields:
         out = out.add(field)
+    kept = len(keep)
     names, kinds = list(fields.names), [_arrow(field.dataType) for field in fields]
 
     def batches(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
-            found = [measure(text.as_py()) for text in batch.column(batch.num_columns - 1)]
+            texts = batch.column(batch.num_columns - 1)
+            found = [measure(utf8(text.as_py())) for text in (texts.field("text") if whole else texts)]
             columns = [pa.array(x, kind) for x, kind in zip(zip(*found), kinds)] if found else [pa.array([], k) for k in kinds]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names=[*batch.schema.names[:-1], *names])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:kept], *columns], names=[*batch.schema.names[:kept], *names])
 
     return source.mapInArrow(batches, out)
 
