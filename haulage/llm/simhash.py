@@ -183,7 +183,8 @@ def near_duplicates(docs: DataFrame, width: int = 3, budget: int = 2) -> DataFra
     members = prints.join(linked, "fp")
     least = members.groupBy("label").agg(F.min("first").alias("least"))
     named = members.join(least, "label").select("fp", "least")
-    groups = prints.join(named, "fp", "left").select("fp", F.coalesce("least", "first").alias("component_id"))
+    # Stored, so that the join below can split a fingerprint that many documents share.
+    groups = stored(prints.join(named, "fp", "left").select("fp", F.coalesce("least", "first").alias("component_id")))
     return marks.join(groups, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
