@@ -56,16 +56,16 @@ TEMPLATES = (
     ),
 )
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)(\.[a-z]+)?$"
-TERM = "[a-z0-9.]+"
+BETWEEN_TERMS = "[^a-z0-9]+"
 
 
 def _terms(text: str) -> set[str]:
-    return {x.strip(".") for x in re.findall(TERM, text.lower())} - {""}
+    return set(re.split(BETWEEN_TERMS, text.lower())) - {""}
 
 
-def _passage_terms(passage: Column) -> Column:
-    trimmed = F.regexp_replace(F.lower(passage), r"[^a-z0-9.]+|\.+(?![a-z0-9])|(?<![a-z0-9])\.+", " ")
-    return F.array_remove(F.array_distinct(F.split(trimmed, " +")), "")
+def _once(column: Column) -> Column:
+    """The same value by a generator: what is built on it does not compute it again."""
+    return F.explode(F.array(column))
 
 
 def match_templates(passages: DataFrame, least: float) -> DataFrame:
@@ -73,7 +73,7 @@ def match_templates(passages: DataFrame, least: float) -> DataFrame:
 
     ``passages`` has ``path`` and ``passage``; returns ``path, licence,
     score``. A word that no template has weighs most, so a passage is only
-    compared further if its known words make up enough of its length.
+    compared further if its known words can make up enough of its length.
     """
     templates = [(name, _terms(text)) for name, text in TEMPLATES]
     known = Counter(word for _, words in templates for word in words)
@@ -91,15 +91,25 @@ def match_templates(passages: DataFrame, least: float) -> DataFrame:
     def among(column: str, some: list[str]) -> Column:
         return F.filter(column, lambda word: word.isin(*some))
 
+    unfamiliar = (F.col("n_words") - F.size("matched")) * rarity[0] ** 2
     familiar = sum((F.size(among("matched", some)) * square for square, some in by_rarity.items()), F.lit(0.0))
+    common = [word for word, n in sorted(known.items()) if n > 2]
+    at_most = F.size("matched") * rarity[1] ** 2 - F.size(among("matched", common)) * (rarity[1] ** 2 - rarity[3] ** 2)
     measured = (
-        passages.withColumn("words", _passage_terms(F.col("passage")))
-        .withColumn("matched", among("words", sorted(known)))
-        .where(F.size("matched") > 0)
-        .withColumn("familiar", familiar)
-        .withColumn("square", F.col("familiar") + (F.size("words") - F.size("matched")) * rarity[0] ** 2)
-        .where(F.col("familiar") >= least**2 * F.col("square"))
-        .select("path", F.xxhash64("passage").alias("passage"), "square", F.explode("matched").alias("word"))
+        passages.select(
+            "path",
+            F.xxhash64("passage").alias("passage"),
+            _once(F.array_distinct(F.split(F.lower("passage"), BETWEEN_TERMS))).alias("words"),
+        )
+        .select(
+            "path",
+            "passage",
+            (F.size("words") - F.array_contains("words", "").cast("int")).alias("n_words"),
+            _once(among("words", sorted(known))).alias("matched"),
+        )
+        .where((F.size("matched") > 0) & (at_most * (1 - least**2) >= unfamiliar * least**2))
+        .select("path", "passage", "matched", _once(familiar + unfamiliar).alias("square"))
+        .select("path", "passage", "square", F.explode("matched").alias("word"))
         .dropDuplicates(["path", "passage", "word"])
     )
     scores = (
