@@ -63,15 +63,9 @@ class Pieces:
         return sorted({0} | {end - at for start in begins for end, _ in self.steps(text, start) if end > at})
 
     def matrix(self, text: str, start: int, end: int) -> np.ndarray:
-        """Best scores from each entry state at ``start`` to each exit state at ``end``.
-
-        With one entry and one exit there is nothing to choose, and the score is left at 0.
-        """
+        """Best scores from each entry state at ``start`` to each exit state at ``end``."""
         entries, exits = self.crossing(text, start), self.crossing(text, end)
         found = np.full((self.longest, self.longest), NOWHERE)
-        if entries == exits == [0]:
-            found[0, 0] = 0
-            return found
         best = np.full((end - start + self.longest + 1, self.longest), NOWHERE)
         for entry in entries:
             best[entry, entry] = 0
@@ -127,6 +121,11 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """
     longest = _pieces(model).longest
 
+    def settled(text: str, start: int, end: int) -> bool:
+        """No piece crosses either end, so the chunk's segmentation does not depend on its neighbours."""
+        pieces = _pieces(model)
+        return pieces.crossing(text, start) == pieces.crossing(text, end) == [0]
+
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 500):
@@ -135,18 +134,19 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
                     text = SPACE + text.replace(" ", SPACE) if text else ""
                     bounds = chunk_bounds(text)
                     for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
-                        low = max(0, a - longest)
-                        rows.append((row, doc_id, k, len(bounds) - 1, text[low : b + longest], a - low, b - low))
+                        alone = len(bounds) == 2 or settled(text, a, b)
+                        low, high = (a, b) if alone else (max(0, a - longest), b + longest)
+                        rows.append((row, doc_id, k, alone, text[low:high], a - low, b - low))
                 columns = [pa.array(x, f.type) for x, f in zip(zip(*rows), chunk_fields)]
                 yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in chunk_fields])
 
     chunk_fields = pa.schema(
-        [("row", pa.int64()), ("doc_id", pa.int64()), ("chunk", pa.int32()), ("chunks", pa.int32()), ("text", pa.string()),
+        [("row", pa.int64()), ("doc_id", pa.int64()), ("chunk", pa.int32()), ("settled", pa.bool_()), ("text", pa.string()),
          ("start", pa.int32()), ("end", pa.int32())]
     )
     chunks = stored(
         docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
-            split, "row long, doc_id long, chunk int, chunks int, text string, start int, end int"
+            split, "row long, doc_id long, chunk int, settled boolean, text string, start int, end int"
         )
     )
 
@@ -173,7 +173,8 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
         states = best_states(matrices, ends["entry"][0].as_py(), ends["exit"][0].as_py())
         return pa.table({"row": table["row"], "chunk": table["chunk"], "entry": states[:-1], "exit": states[1:]})
 
-    measured = chunks.where("chunks > 1").select("row", "chunk", "text", "start", "end")
+    # Between two runs of unsettled chunks the state is 0, so that the settled ones can be left out of the products.
+    measured = chunks.where("NOT settled").select("row", "chunk", "text", "start", "end")
     matrices = stored(
         measured.mapInArrow(measure, "row long, chunk int, matrix binary").withColumn("span", F.floor(F.col("chunk") / SPAN))
     )
@@ -197,9 +198,9 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
                     ["doc_id", "chunk", "ids", "restored"],
                 )
 
-    alone = chunks.where("chunks = 1").select("doc_id", "chunk", "text", "start", "end")
+    alone = chunks.where("settled").select("doc_id", "chunk", "text", "start", "end")
     moved = [(F.col(a) + F.col(b)).cast("int").alias(a) for a, b in (("start", "entry"), ("end", "exit"))]
-    joined = chunks.where("chunks > 1").join(states, ["row", "chunk"]).select("doc_id", "chunk", "text", *moved)
+    joined = chunks.where("NOT settled").join(states, ["row", "chunk"]).select("doc_id", "chunk", "text", *moved)
     return alone.unionByName(joined).mapInArrow(segment, "doc_id long, chunk int, ids array<int>, restored boolean")
 
 
