@@ -3,6 +3,7 @@
 from haulage.functions.expressions import (
     age_bucket,
     as_of_literal,
+    as_of_tag,
     broadcast_if_bounded,
     calendar_days,
     div_half_up,
@@ -20,6 +21,7 @@ from haulage.functions.expressions import (
 __all__ = [
     "age_bucket",
     "as_of_literal",
+    "as_of_tag",
     "broadcast_if_bounded",
     "calendar_days",
     "div_half_up",

@@ -14,6 +14,8 @@ plan lineage and lets a lost executor's work be re-read instead of redone.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,24 +60,23 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(low.select(F.col("u").alias("a"), F.col("m").alias("b"))).distinct()
 
 
-def _same(x: DataFrame, y: DataFrame) -> bool:
-    return x.count() == y.count() and x.exceptAll(y).isEmpty()
+def _state(edges: DataFrame) -> tuple:
+    """The number of edges and a sum of their hashes: equal states mean equal edges."""
+    digest = F.xxhash64("a", "b").cast("decimal(20,0)")
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(digest)).first())
 
 
-def component_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def component_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, label): label is the least node of the node's component.
 
     ``nodes`` has one column ``node``; ``edges`` has columns ``a`` and ``b``
     of the same (orderable) type. Nodes without edges label themselves.
     """
     e = _cut(edges.where(F.col("a") != F.col("b")).distinct())
-    for _ in range(max_rounds):
-        nxt = _cut(_small_star(_large_star(e)))
-        if _same(nxt, e):
-            break
-        e = nxt
-    else:
-        raise RuntimeError("connected components did not converge")
+    before, now = None, _state(e)
+    while now != before:
+        e = _cut(_small_star(_large_star(e)))
+        before, now = now, _state(e)
     # Converged edges are stars (member, root) with root the least member.
     roots = e.select(F.col("a").alias("node"), F.col("b").alias("label"))
     return nodes.select("node").distinct().join(roots, "node", "left").select(
@@ -122,7 +123,7 @@ def bill_reconciliation_groups(details: DataFrame) -> DataFrame:
     )
 
 
-def branch_hop_distance(trips: DataFrame, max_hops: int = 10_000) -> DataFrame:
+def branch_hop_distance(trips: DataFrame) -> DataFrame:
     """Fewest trips from each branch to each reachable other branch (breadth-first).
 
     Each round extends the newest frontier by one edge and keeps only pairs
@@ -143,7 +144,7 @@ def branch_hop_distance(trips: DataFrame, max_hops: int = 10_000) -> DataFrame:
     )
     known = _cut(known)
     frontier = known
-    for k in range(2, max_hops + 1):
+    for k in count(2):
         step = (
             frontier.select("from_branch_id", F.col("to_branch_id").alias("mid"))
             .join(edges, "mid", "inner")

@@ -112,6 +112,11 @@ def _fit(train: DataFrame, stages) -> object:
         train.unpersist()
 
 
+def _bins(train: DataFrame, categorical=_ZONE_FEATURES) -> int:
+    """Trees need at least as many bins as a categorical feature has values."""
+    return max(64, 2 + max(train.agg(*[F.count_distinct(c) for c in categorical]).first()))
+
+
 def _is_training(cutoff: str) -> F.Column:
     return (F.col("shipment_date") < as_of_literal(cutoff)) & F.col("delivery_date").isNotNull()
 
@@ -129,7 +134,7 @@ def transit_days_model(tables, cutoff: str = TRAINING_CUTOFF, rules: Rules = DEF
         }
     )
     gbt = GBTRegressor(
-        labelCol="label", lossType="absolute", maxIter=40, maxDepth=5, maxBins=64, seed=SEED
+        labelCol="label", lossType="absolute", maxIter=40, maxDepth=5, maxBins=_bins(rows), seed=SEED
     )
     model = _fit(rows.where("is_training"), [*_stages(_NUMERIC_BOOKING_FEATURES, _ZONE_FEATURES), gbt])
     return model.transform(rows).select(
@@ -155,7 +160,7 @@ def sla_breach_risk_model(
         rules,
     ).select("id", (F.col("sla_status") == "SLA Breach").cast("double").alias("label"))
     rows = rows.join(status, "id", "left").withColumn("is_training", _is_training(cutoff))
-    gbt = GBTClassifier(labelCol="label", maxIter=40, maxDepth=4, maxBins=64, seed=SEED)
+    gbt = GBTClassifier(labelCol="label", maxIter=40, maxDepth=4, maxBins=_bins(rows), seed=SEED)
     model = _fit(rows.where("is_training"), [*_stages(_NUMERIC_BOOKING_FEATURES, _ZONE_FEATURES), gbt])
     return model.transform(rows).select(
         F.col("id").alias("shipment_id"),
@@ -168,9 +173,9 @@ def bill_features(bills: DataFrame, details: DataFrame, customers: DataFrame, as
     """One row per bill with what is known when it is raised, and its payment outcome.
 
     stayed_unpaid is 1 for a bill still open past the horizon or closed
-    after it, 0 for one closed within it, and NULL where the outcome is not
-    known at ``as_of`` (open and younger than the horizon, or closed on an
-    unrecorded date).
+    after it, 0 for one closed within it, and NULL for bills younger than
+    the horizon at ``as_of`` (those paid early would bias the outcome) and
+    for bills closed on an unrecorded date.
     """
     clock = as_of_literal(as_of)
     b = parsed_bills(bills)
@@ -180,8 +185,9 @@ def bill_features(bills: DataFrame, details: DataFrame, customers: DataFrame, as
     age = calendar_days(clock, "bill_date")
     days_to_close = calendar_days("closing_date", "bill_date")
     open_now = F.coalesce(F.col("balance_collectable"), F.lit(1)) > 0
-    outcome = F.when(~open_now, (days_to_close > PAYMENT_HORIZON_DAYS).cast("double")).when(
-        age > PAYMENT_HORIZON_DAYS, 1.0
+    outcome = F.when(
+        age > PAYMENT_HORIZON_DAYS,
+        F.when(~open_now, (days_to_close > PAYMENT_HORIZON_DAYS).cast("double")).otherwise(1.0),
     )
     return (
         b.join(lines, ["fyear", "bill_id"], "left")

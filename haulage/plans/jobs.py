@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulage.config import DEFAULT_AS_OF, DEFAULT_RULES
-from haulage.functions import month_start
+from haulage.functions import as_of_tag, month_start
 from haulage.operators import (
     allocation,
     approximate,
@@ -31,8 +31,8 @@ from haulage.operators import (
     shipments,
     sla,
 )
-from haulage.plans.workspace import snapshot_location
-from haulage.plans.writers import as_of_tag, read_back, write_partitioned, write_table
+from haulage.plans.stored_table import StoredTable
+from haulage.plans.workspace import source_location
 from haulage.sources import Tables
 from haulage.streaming import streams
 
@@ -147,11 +147,12 @@ def shipment_receivables_ageing(spark: SparkSession, root: str, as_of=DEFAULT_AS
 def store_report(spark: SparkSession, root: str, df: DataFrame, name: str, as_of) -> DataFrame:
     """Write a report for one clock, partitioned by booking month, and read it back.
 
-    Each run writes a new snapshot below the folder of its clock.
+    A further run for the same clock replaces the table. Rows are not
+    shuffled by month first, which would send a whole month to one task.
     """
-    path = snapshot_location(spark, root, name, f"as_of={as_of_tag(as_of)}")
-    write_partitioned(df, path, "shipment_month", month_start("shipment_date"))
-    return read_back(spark, path, report.REPORT_COLUMNS)
+    table = StoredTable(spark, source_location(spark, root, name, as_of_tag(as_of)))
+    table.replace_all(df.withColumn("shipment_month", month_start("shipment_date")), "shipment_month")
+    return table.read().select(*report.REPORT_COLUMNS)
 
 
 def shipment_metrics(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -253,15 +254,12 @@ def billing_intake(spark: SparkSession, root: str) -> DataFrame:
     parsed = billing.parsed_bills(_tables(spark, root).fct_billing).withColumn(
         "amount_issues", billing.amount_issues()
     )
-    run = snapshot_location(spark, root, "billing_intake")
-    path = f"{run}/bills"
-    write_table(parsed, path)
-    stored = spark.read.parquet(path)
-    write_table(
-        stored.where(F.size("amount_issues") > 0),
-        f"{run}/quarantine",
+    bills, quarantine = (
+        StoredTable(spark, source_location(spark, root, "billing_intake", part)) for part in ("bills", "quarantine")
     )
-    return stored.select(*billing.INTAKE_COLUMNS)
+    bills.replace_all(parsed)
+    quarantine.replace_all(bills.read().where(F.size("amount_issues") > 0))
+    return bills.read().select(*billing.INTAKE_COLUMNS)
 
 
 # ---- commercial --------------------------------------------------------------
@@ -276,8 +274,8 @@ def lane_profitability(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lane_scorecard(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Per lane and month, from the stored report for this clock."""
-    return commercial.lane_scorecard(shipment_metrics(spark, root, as_of))
+    """Per lane and month, over the report for this clock."""
+    return commercial.lane_scorecard(report.shipment_metrics(_tables(spark, root), as_of=as_of, rules=DEFAULT_RULES))
 
 
 def revenue_ytd_by_fiscal_year(spark: SparkSession, root: str) -> DataFrame:
@@ -311,25 +309,18 @@ def transit_time_by_lane(spark: SparkSession, root: str) -> DataFrame:
 # ---- intake and integrity ----------------------------------------------------
 
 
-def _split_store(spark: SparkSession, root: str, df: DataFrame, name: str, flag: str) -> str:
-    """Write rows once, split by a boolean flag into two folders of one table.
-
-    ``<path>/<flag>=true`` is the clean table and ``<flag>=false`` the
-    quarantine; every input row lands in exactly one of them.
-    """
-    path = snapshot_location(spark, root, name)
-    df.write.mode("overwrite").partitionBy(flag).parquet(path)
-    return path
+def _split_store(spark: SparkSession, root: str, df: DataFrame, name: str, flag: str) -> DataFrame:
+    """Replace a stored table whose partitions are the clean rows (``flag`` true) and the quarantine."""
+    table = StoredTable(spark, source_location(spark, root, name))
+    table.replace_all(df, flag)
+    return table.read()
 
 
 def shipment_intake_validation(spark: SparkSession, root: str) -> DataFrame:
     """Check every booking; store clean and quarantined bookings; return the verdicts."""
     t = _tables(spark, root)
     checked = quality.validated_shipments(t.fct_shipment, t.dim_customer, t.dim_pincode)
-    path = _split_store(spark, root, checked, "shipment_intake", "valid")
-    return spark.read.parquet(path).select(
-        "id", "shipment_no", "issues", F.col("valid").cast("boolean").alias("valid")
-    )
+    return _split_store(spark, root, checked, "shipment_intake", "valid").select("id", "shipment_no", "issues", "valid")
 
 
 def delivery_run_sheet_intake(spark: SparkSession, root: str) -> DataFrame:
@@ -338,8 +329,7 @@ def delivery_run_sheet_intake(spark: SparkSession, root: str) -> DataFrame:
     checked = quality.run_sheet_intake(t.fct_delivery_run_sheet, t.fct_shipment).withColumn(
         "clean", F.size("issues") == 0
     )
-    path = _split_store(spark, root, checked, "delivery_run_sheet_intake", "clean")
-    return spark.read.parquet(path).select(*quality.RUN_SHEET_INTAKE_COLUMNS)
+    return _split_store(spark, root, checked, "delivery_run_sheet_intake", "clean").select(*quality.RUN_SHEET_INTAKE_COLUMNS)
 
 
 def shipment_duplicates(spark: SparkSession, root: str) -> DataFrame:

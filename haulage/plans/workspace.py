@@ -10,28 +10,26 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
-import time
-import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+#: The shared folder of each running application.
+_ROOTS: dict[str, str] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for written tables and stream checkpoints."""
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="haulage-")
-        try:
-            spark.conf.set(CHECKPOINT_KEY, root)
-        except Exception:
-            pass
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    """The shared folder for written tables and stream checkpoints; the same for a whole application."""
+    context = spark.sparkContext
+    if context.applicationId not in _ROOTS:
+        root = spark.conf.get(CHECKPOINT_KEY, None)
+        if not root:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by the cluster")
+            root = tempfile.mkdtemp(prefix="haulage-")
+        context.setCheckpointDir(root)
+        _ROOTS[context.applicationId] = root
+    return _ROOTS[context.applicationId]
 
 
 def table_location(spark: SparkSession, *parts: str) -> str:
@@ -39,9 +37,11 @@ def table_location(spark: SparkSession, *parts: str) -> str:
     return os.path.join(shared_root(spark), "haulage", *parts)
 
 
-def source_tag(root: str) -> str:
-    """A short, stable folder name for one source folder."""
-    return hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+def source_tag(spark: SparkSession, root: str) -> str:
+    """A short folder name for one source folder, the same wherever the driver runs."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hashlib.sha1(files.makeQualified(path).toString().encode()).hexdigest()[:12]
 
 
 def source_location(spark: SparkSession, root: str, *parts: str) -> str:
@@ -49,15 +49,4 @@ def source_location(spark: SparkSession, root: str, *parts: str) -> str:
 
     Tables derived from different source folders never share a path.
     """
-    return table_location(spark, source_tag(root), *parts)
-
-
-def snapshot_location(spark: SparkSession, root: str, *parts: str) -> str:
-    """A new folder for one run's output of a stored table.
-
-    Every run writes its own snapshot, named by time and a random id, so a
-    DataFrame that reads an earlier run's output stays valid while a later
-    run writes; readers pick the snapshot they were given.
-    """
-    run = f"run={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-    return source_location(spark, root, *parts, run)
+    return table_location(spark, source_tag(spark, root), *parts)

@@ -1,28 +1,11 @@
 import os
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-TABLES = (
-    "fct_shipment",
-    "fct_volumetric_data",
-    "fct_invoices",
-    "fct_delivery_run_sheet",
-    "fct_linehaul_manifest",
-    "fct_linehaul_trips",
-    "fct_billing_details",
-    "fct_billing",
-    "dim_branch",
-    "dim_pincode",
-    "dim_customer",
-    "dim_vehicle",
-)
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(DATA_ROOT, name)
+# Python workers import the library too, wherever the tests are started.
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [REPO, os.environ.get("PYTHONPATH")]))
 
 
 @pytest.fixture(scope="session")
@@ -38,17 +21,3 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
-
-
-_duck = {}
-
-
-def duck(name: str):
-    """A DuckDB connection with the freight tables of one folder as views."""
-    if name not in _duck:
-        con = duckdb.connect()
-        for t in TABLES:
-            path = os.path.join(data_dir(name), f"{t}.parquet")
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-        _duck[name] = con
-    return _duck[name]

@@ -6,7 +6,7 @@ from collections import defaultdict, deque
 import pandas as pd
 import pytest
 
-from conftest import data_dir
+from freight_data import data_dir
 from haulage.plans import jobs
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from freight_data import data_dir
 from haulage.operators.models import PAYMENT_HORIZON_DAYS, TRAINING_CUTOFF
 from haulage.plans import jobs
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir, duck
+from freight_data import data_dir, duck
 from compare import assert_same
 from haulage.operators import allocation_sql, dimensions_sql, report_sql
 from haulage.plans import jobs

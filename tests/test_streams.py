@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_dir
+from freight_data import data_dir
 from haulage.plans import jobs
 from haulage.sources import SCHEMAS
 
