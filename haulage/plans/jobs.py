@@ -24,6 +24,7 @@ from haulage.operators import (
     graphs,
     linehaul,
     models,
+    planning,
     quality,
     receivables,
     report,
@@ -306,6 +307,22 @@ def transit_time_by_lane(spark: SparkSession, root: str) -> DataFrame:
     return commercial.transit_time_by_lane(_tables(spark, root))
 
 
+# ---- planning ----------------------------------------------------------------
+
+
+def branch_daily_throughput(spark: SparkSession, root: str) -> DataFrame:
+    return planning.branch_daily_throughput(_tables(spark, root))
+
+
+def customer_payment_behaviour(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _tables(spark, root)
+    return planning.customer_payment_behaviour(t.fct_billing, t.dim_customer, as_of)
+
+
+def lane_transit_forecast(spark: SparkSession, root: str, cutoff: str = "2024-10-07 00:00:00") -> DataFrame:
+    return planning.lane_transit_forecast(_tables(spark, root), cutoff)
+
+
 # ---- intake and integrity ----------------------------------------------------
 
 

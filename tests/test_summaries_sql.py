@@ -4,7 +4,7 @@ import pytest
 
 from freight_data import data_dir, duck
 from compare import assert_same
-from haulage.operators import commercial_sql, delivery_sql, linehaul_sql, receivables_sql, revenue_sql
+from haulage.operators import commercial_sql, delivery_sql, linehaul_sql, planning_sql, receivables_sql, revenue_sql
 from haulage.plans import jobs
 
 CASES = [
@@ -27,6 +27,8 @@ CASES = [
     ("shipment_duplicates", revenue_sql.SHIPMENT_DUPLICATES),
     ("customer_outstanding_stream", receivables_sql.CUSTOMER_OUTSTANDING),
     ("lane_scorecard", commercial_sql.LANE_SCORECARD),
+    ("branch_daily_throughput", planning_sql.BRANCH_DAILY_THROUGHPUT),
+    ("customer_payment_behaviour", planning_sql.CUSTOMER_PAYMENT_BEHAVIOUR),
 ]
 
 
