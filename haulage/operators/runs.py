@@ -3,10 +3,6 @@
 A run is one vehicle's collection or delivery round. Its cost is split
 with the linehaul rule: by weight when the run carried weight, else
 equally per docket, at 6 places, summed per docket and rounded once.
-
-Pickup runs are keyed by booking day and vehicle; delivery runs by attempt
-day, since the run sheet records no vehicle. Run costs come from the
-caller as one row per run key with ``hire_amount``.
 """
 
 from __future__ import annotations
@@ -14,56 +10,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulage.config import DEFAULT_RULES, Rules
 from haulage.operators.allocation import allocate_run_cost
-from haulage.operators.shipments import active_shipments
 
-PICKUP_RUN_KEYS = ["run_date", "vehicle_id"]
-DELIVERY_RUN_KEYS = ["run_date"]
+RUN_KEYS = ["run_id"]
 
 
-def pickup_run_stops(shipments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One stop per active booking, on the run of its booking day and vehicle.
+def _runs_of(runs: DataFrame, run_type: str) -> DataFrame:
+    return runs.where(F.upper(F.trim("run_type")) == run_type).select("run_id", F.col("run_cost").alias("hire_amount"))
 
-    The stop weighs the booking's charged weight. A booking without a
-    vehicle belongs to no run and is charged nothing.
-    """
-    return active_shipments(shipments, rules).select(
-        F.to_date("shipment_date").alias("run_date"),
-        F.col("vehicle_number_id").alias("vehicle_id"),
-        "shipment_no",
-        F.col("charged_weight_round_off").alias("weight_kg"),
-    )
 
+def allocate_pickup_cost(runs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per docket: pickup runs, weight collected and allocated pickup cost.
 
-def delivery_run_stops(run_sheet: DataFrame, delivered_only: bool = True) -> DataFrame:
-    """One stop per run-sheet entry (copies of an entry count once).
-
-    By default only successful deliveries share the run's cost; with
-    ``delivered_only=False`` failed attempts share it too. The run sheet
-    carries no weight, so stops share a run equally.
+    Repeated lines count once; lines of a run without a header have no cost
+    and no known type, so they are left out.
     """
-    entries = run_sheet.dropDuplicates(["detail_id"])
-    if delivered_only:
-        entries = entries.where(F.col("delivered") == 1)
-    return entries.select(
-        F.to_date("delivery_date").alias("run_date"),
-        "shipment_no",
-        F.lit(None).cast("decimal(18,3)").alias("weight_kg"),
-    )
-
-
-def allocate_pickup_cost(stops: DataFrame, run_costs: DataFrame) -> DataFrame:
-    """Per docket: pickup runs, weight collected and allocated pickup cost."""
-    return allocate_run_cost(stops, run_costs, PICKUP_RUN_KEYS, "weight_kg").withColumnRenamed(
+    costs = _runs_of(runs, "PICKUP")
+    stops = lines.distinct().join(costs.select("run_id"), "run_id", "left_semi")
+    return allocate_run_cost(stops, costs, RUN_KEYS, "weight_kg").withColumnRenamed(
         "allocated_cost", "allocated_pickup_cost"
     )
 
 
-def allocate_delivery_cost(stops: DataFrame, run_costs: DataFrame) -> DataFrame:
-    """Per docket: delivery runs and allocated delivery cost."""
-    return (
-        allocate_run_cost(stops, run_costs, DELIVERY_RUN_KEYS, "weight_kg")
-        .drop("weight_kg")
-        .withColumnRenamed("allocated_cost", "allocated_delivery_cost")
+def allocate_delivery_cost(runs: DataFrame, lines: DataFrame, run_sheet: DataFrame) -> DataFrame:
+    """Per docket: delivery runs that delivered it, its weight on them and allocated delivery cost.
+
+    Only delivered dockets share a run's cost; a run that delivered nothing
+    is charged to nobody.
+    """
+    costs = _runs_of(runs, "DELIVERY")
+    delivered = run_sheet.where(F.col("delivered") == 1).select("detail_id")
+    stops = lines.distinct().join(costs.select("run_id"), "run_id", "left_semi").join(delivered, "detail_id", "left_semi")
+    return allocate_run_cost(stops, costs, RUN_KEYS, "weight_kg").withColumnRenamed(
+        "allocated_cost", "allocated_delivery_cost"
     )

@@ -29,6 +29,7 @@ from haulage.operators import (
     receivables,
     report,
     revenue,
+    runs,
     shipments,
     sla,
 )
@@ -307,6 +308,19 @@ def transit_time_by_lane(spark: SparkSession, root: str) -> DataFrame:
     return commercial.transit_time_by_lane(_tables(spark, root))
 
 
+# ---- pickup and delivery runs --------------------------------------------------
+
+
+def allocate_pickup_cost(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return runs.allocate_pickup_cost(t.fct_local_runs, t.fct_local_run_lines)
+
+
+def allocate_delivery_cost(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return runs.allocate_delivery_cost(t.fct_local_runs, t.fct_local_run_lines, t.fct_delivery_run_sheet)
+
+
 # ---- planning ----------------------------------------------------------------
 
 

@@ -114,6 +114,20 @@ SCHEMAS: dict[str, StructType] = {
         ("balance_collectable", StringType()),
         ("closing_date", TS),
     ),
+    "fct_local_runs": _struct(
+        ("run_id", LongType()),
+        ("run_type", StringType()),
+        ("branch_id", LongType()),
+        ("vehicle_number_id", LongType()),
+        ("started_on", TimestampNTZType()),
+        ("run_cost", MONEY),
+    ),
+    "fct_local_run_lines": _struct(
+        ("run_id", LongType()),
+        ("shipment_no", StringType()),
+        ("detail_id", LongType()),
+        ("weight_kg", KG),
+    ),
     "dim_branch": _struct(
         ("id", LongType()),
         ("branch_name", StringType()),
