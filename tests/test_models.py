@@ -3,13 +3,12 @@
 import pandas as pd
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from freight_data import data_dir
-from haulage.operators.models import PAYMENT_HORIZON_DAYS, TRAINING_CUTOFF
-from pyspark.ml.regression import GBTRegressor
-
 from haulage.operators import models
+from haulage.operators.models import PAYMENT_HORIZON_DAYS, TRAINING_CUTOFF
 from haulage.plans import jobs
 
 ROOT = data_dir("sf0.01")
@@ -70,6 +69,6 @@ def test_bill_risk_scores_open_bills_younger_than_the_horizon(spark):
 
 
 def test_trees_take_more_zones_than_they_have_bins_by_default(spark):
-    rows = spark.createDataFrame([(f"z{i}", "z", float(i % 7), float(i)) for i in range(150)], "origin_zone string, dest_zone string, x double, label double")
+    rows = spark.createDataFrame([(f"z{i % 150}", "z", float(i % 7), float(i)) for i in range(600)], "origin_zone string, dest_zone string, x double, label double")
     stages = [*models._stages(["x"], models._ZONE_FEATURES), GBTRegressor(maxIter=1, maxBins=models._bins(rows))]
-    assert models._fit(rows, stages).transform(rows).count() == 150
+    assert models._fit(rows, stages).transform(rows).count() == 600
