@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulage.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
-from haulage.functions import as_of_literal, calendar_days
+from haulage.functions import as_of_literal, calendar_days, zero_if_null
+from haulage.operators.billing import parsed_bills
 from haulage.operators.dimensions import customer_master
 from haulage.operators.shipments import lane_shipments, routed_shipments
 
@@ -81,3 +82,47 @@ def lane_transit_forecast(tables, cutoff: str = "2024-10-07 00:00:00", weeks: in
     mondays = F.array(*(F.lit(start + dt.timedelta(weeks=k)) for k in range(weeks)))
     expected = (F.coalesce("days", F.lit(0)) + overall * PRIOR_DELIVERIES) / (F.col("deliveries") + PRIOR_DELIVERIES)
     return lanes.select("lane_name", F.explode(mondays).alias("week"), expected.alias("predicted_transit_days"))
+
+
+def cash_collection_forecast(bills: DataFrame, cutoff: str = "2024-10-07 00:00:00", weeks: int = 12) -> DataFrame:
+    """Money that the bills open at ``cutoff`` will bring in during each week from then on.
+
+    Earlier bills tell how likely a bill of a given age is to be settled on
+    that day (bills still open count until the cutoff). An open bill's amount
+    is spread over the weeks by the chances it has from its own age on.
+    Nothing that became known later is used.
+    """
+    clock = as_of_literal(cutoff)
+    known = parsed_bills(bills).where(F.col("bill_date") < clock)
+    closed = F.coalesce(F.col("closing_date") < clock, F.lit(False))
+    age = F.greatest(calendar_days(F.when(closed, F.col("closing_date")).otherwise(clock), "bill_date"), F.lit(0))
+    # One row per age in days from here on: at most as many as there are days in the data.
+    ages = known.groupBy(age.alias("age")).agg(
+        F.count(F.lit(1)).alias("bills"),
+        F.count_if(closed).alias("settled"),
+        F.sum(F.when(~closed, zero_if_null("grand_total"))).cast("double").alias("open_amount"),
+    )
+    rows = ages.orderBy("age").collect()
+    start = dt.date.fromisoformat(cutoff[:10])
+    expected = _spread_by_age(rows, weeks)
+    mondays = [(start + dt.timedelta(weeks=k), amount) for k, amount in enumerate(expected)]
+    return bills.sparkSession.createDataFrame(mondays, "week date, expected_amount double")
+
+
+def _spread_by_age(ages: list, weeks: int) -> list[float]:
+    """Expected amount per week, from the bills, settlements and open amount at each age in days."""
+    horizon = (max((row.age for row in ages), default=0)) + 7 * weeks + 1
+    at_risk = sum(row.bills for row in ages)
+    by_age = {row.age: row for row in ages}
+    still_open = [1.0]  # chance that a bill is open when it reaches an age
+    for day in range(horizon):
+        row = by_age.get(day)
+        still_open.append(still_open[-1] * (1 - row.settled / at_risk if row else 1))
+        at_risk -= row.bills if row else 0
+    expected = [0.0] * weeks
+    for row in ages:
+        if row.open_amount and still_open[row.age] > 0:
+            for week in range(weeks):
+                first = row.age + 7 * week
+                expected[week] += row.open_amount * (still_open[first] - still_open[first + 7]) / still_open[row.age]
+    return [max(amount, 0.0) for amount in expected]

@@ -100,18 +100,22 @@ def shipment_duplicates(shipments: DataFrame) -> DataFrame:
     )
 
 
-def run_sheet_intake(run_sheet: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Attempts once per entry, status and time of day normalised, issues listed."""
-    a = _known_flag(attempts(run_sheet), shipments, "shipment_no", "shipment_no", "_known")
-    t = F.trim("delivery_time")
-    seconds = F.when(
+def seconds_of_day(c: str) -> F.Column:
+    """Seconds since midnight of a time of day written as text; NULL when it cannot be read."""
+    t = F.trim(c)
+    return F.when(
         t.rlike(TIME_OF_DAY),
         F.regexp_extract(t, TIME_OF_DAY, 1).cast("int") * 3600
         + F.regexp_extract(t, TIME_OF_DAY, 2).cast("int") * 60
         + F.regexp_extract(t, TIME_OF_DAY, 3).cast("int"),
     )
+
+
+def run_sheet_intake(run_sheet: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Attempts once per entry, status and time of day normalised, issues listed."""
+    a = _known_flag(attempts(run_sheet), shipments, "shipment_no", "shipment_no", "_known")
     status = F.upper(F.trim("delivery_status"))
-    a = a.withColumn("status", status).withColumn("attempt_seconds", seconds)
+    a = a.withColumn("status", status).withColumn("attempt_seconds", seconds_of_day("delivery_time"))
     checks = {
         "missing_date": F.col("delivery_date").isNull(),
         "bad_time": F.col("attempt_seconds").isNull(),

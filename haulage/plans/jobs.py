@@ -21,7 +21,9 @@ from haulage.operators import (
     commercial,
     delivery,
     dimensions,
+    exposure,
     graphs,
+    history,
     linehaul,
     models,
     planning,
@@ -321,6 +323,25 @@ def allocate_delivery_cost(spark: SparkSession, root: str) -> DataFrame:
     return runs.allocate_delivery_cost(t.fct_local_runs, t.fct_local_run_lines, t.fct_delivery_run_sheet)
 
 
+def door_to_door_cost(spark: SparkSession, root: str) -> DataFrame:
+    return runs.door_to_door_cost(_tables(spark, root))
+
+
+def failed_delivery_cost(spark: SparkSession, root: str) -> DataFrame:
+    return runs.failed_delivery_cost(_tables(spark, root))
+
+
+# ---- history -----------------------------------------------------------------
+
+
+def shipment_event_timeline(spark: SparkSession, root: str) -> DataFrame:
+    return history.shipment_event_timeline(_tables(spark, root))
+
+
+def month_end_sla_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.month_end_sla_history(_tables(spark, root))
+
+
 # ---- planning ----------------------------------------------------------------
 
 
@@ -337,6 +358,15 @@ def lane_transit_forecast(spark: SparkSession, root: str, cutoff: str = "2024-10
     return planning.lane_transit_forecast(_tables(spark, root), cutoff)
 
 
+def cash_collection_forecast(spark: SparkSession, root: str, cutoff: str = "2024-10-07 00:00:00") -> DataFrame:
+    return planning.cash_collection_forecast(_tables(spark, root).fct_billing, cutoff)
+
+
+def customer_group_exposure(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return exposure.customer_group_exposure(t.dim_customer, t.fct_billing)
+
+
 # ---- intake and integrity ----------------------------------------------------
 
 

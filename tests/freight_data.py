@@ -14,6 +14,8 @@ TABLES = (
     "fct_linehaul_trips",
     "fct_billing_details",
     "fct_billing",
+    "fct_local_runs",
+    "fct_local_run_lines",
     "dim_branch",
     "dim_pincode",
     "dim_customer",

@@ -5,6 +5,8 @@ import datetime as dt
 from freight_data import data_dir
 
 from haulage.operators import shipments
+from haulage.operators.billing import parsed_bills
+from haulage.operators.planning import cash_collection_forecast
 from haulage.plans import jobs
 from haulage.sources import Tables
 
@@ -25,3 +27,23 @@ def test_forecast_beats_the_overall_mean_on_later_weeks(spark):
             weeks.setdefault((lane, week), []).append((b.date() - a.date()).days)
     errors = [[len(d) * abs(p - sum(d) / len(d)) for k, d in weeks.items() for p in [guess(k)]] for guess in (found.get, lambda _: mean)]
     assert weeks and sum(errors[0]) <= 1.1 * sum(errors[1])
+
+
+def test_cash_forecast_beats_an_even_spread(spark):
+    root = data_dir("sf0.1")
+    rows = jobs.cash_collection_forecast(spark, root).orderBy("week").collect()
+    cutoff = dt.datetime(2024, 10, 7)
+    assert [r.week for r in rows] == [cutoff.date() + dt.timedelta(weeks=k) for k in range(12)]
+    actual = [0.0] * 12
+    for bill in parsed_bills(Tables(spark, root).fct_billing).where("closing_date IS NOT NULL").collect():
+        week = (bill.closing_date - cutoff).days // 7
+        if bill.bill_date and bill.bill_date < cutoff and 0 <= week < 12:
+            actual[week] += float(bill.grand_total or 0)
+    even = sum(actual) / 12
+    error = sum(abs(r.expected_amount - a) for r, a in zip(rows, actual, strict=True))
+    assert error <= 0.9 * sum(abs(even - a) for a in actual)
+
+
+def test_cash_forecast_without_bills(spark):
+    bills = Tables(spark, data_dir("sf0.001")).fct_billing.where("false")
+    assert [r.expected_amount for r in cash_collection_forecast(bills).collect()] == [0.0] * 12

@@ -4,7 +4,7 @@ import pytest
 
 from freight_data import data_dir, duck
 from compare import assert_same
-from haulage.operators import commercial_sql, delivery_sql, linehaul_sql, planning_sql, receivables_sql, revenue_sql
+from haulage.operators import commercial_sql, delivery_sql, history_sql, linehaul_sql, planning_sql, receivables_sql, revenue_sql, runs_sql
 from haulage.plans import jobs
 
 CASES = [
@@ -29,6 +29,10 @@ CASES = [
     ("lane_scorecard", commercial_sql.LANE_SCORECARD),
     ("branch_daily_throughput", planning_sql.BRANCH_DAILY_THROUGHPUT),
     ("customer_payment_behaviour", planning_sql.CUSTOMER_PAYMENT_BEHAVIOUR),
+    ("door_to_door_cost", runs_sql.DOOR_TO_DOOR_COST),
+    ("failed_delivery_cost", runs_sql.FAILED_DELIVERY_COST),
+    ("shipment_event_timeline", history_sql.SHIPMENT_EVENT_TIMELINE),
+    ("month_end_sla_history", history_sql.MONTH_END_SLA_HISTORY),
 ]
 
 
