@@ -122,17 +122,21 @@ def age_bucket(balance, age, buckets, overdue_label: str, closed_label: str) ->
 _SIZE_CHECKS: dict = {}
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast a lookup side only after checking that it is small.
+def broadcast_if_bounded(df: DataFrame, max_bytes: int = 256 * 2**20) -> DataFrame:
+    """Broadcast a lookup side only after measuring that it is small.
 
-    The count runs one cheap job on the (already reduced) lookup table; the
-    verdict is remembered per session and plan. A side above ``max_rows``
-    is returned unchanged and joins by shuffle (AQE may still broadcast it
-    at run time from measured sizes).
+    The measurement runs one cheap job on the (already reduced) lookup
+    table. Its answer is remembered for the same plan over files of the same
+    size, so a table that has grown is measured again. A larger side is
+    returned unchanged and joins by shuffle.
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    source_size = str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), source_size, max_bytes)
     if key not in _SIZE_CHECKS:
-        _SIZE_CHECKS[key] = df.limit(max_rows + 1).count() <= max_rows
+        texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind == "string"]
+        row_size = sum(texts, F.lit(16 * len(df.columns)))
+        size = df.agg(F.sum(row_size.cast("bigint"))).first()[0]
+        _SIZE_CHECKS[key] = (size or 0) <= max_bytes
     return F.broadcast(df) if _SIZE_CHECKS[key] else df
 
 

@@ -17,6 +17,7 @@ from haulage.operators.allocation import shipment_linehaul_cost
 from haulage.operators.dimensions import Lookups
 from haulage.operators.revenue import with_revenue
 from haulage.operators.shipments import active_shipments, lane_shipments
+from haulage.plans.workspace import cut_lineage
 
 MONEY = "decimal(18,2)"
 
@@ -174,7 +175,7 @@ def freight_rate_outliers(tables, threshold: float = 3.5, rules=DEFAULT_RULES) -
     """Bookings whose yield per kg is far from the lane's median, by robust z-score.
 
     Lane median and median absolute deviation are exact (distributed) order
-    statistics; the per-lane table has one row per lane and is broadcast.
+    statistics. Each is worked out once and kept: one row per lane.
     """
     s = (
         lane_shipments(tables, rules)
@@ -185,11 +186,11 @@ def freight_rate_outliers(tables, threshold: float = 3.5, rules=DEFAULT_RULES) -
         )
     )
     med = exact_percentiles(s, ["lane_name"], "yield_per_kg", {"lane_median": 0.5}).drop("n")
-    s = s.join(broadcast_if_bounded(med), "lane_name", "left").withColumn(
+    s = s.join(broadcast_if_bounded(cut_lineage(med)), "lane_name", "left").withColumn(
         "_dev", F.abs(F.col("yield_per_kg") - F.col("lane_median"))
     )
     mad = exact_percentiles(s, ["lane_name"], "_dev", {"lane_mad": 0.5}).drop("n")
-    s = s.join(broadcast_if_bounded(mad), "lane_name", "left")
+    s = s.join(broadcast_if_bounded(cut_lineage(mad)), "lane_name", "left")
     z = (F.col("yield_per_kg") - F.col("lane_median")) / (F.lit(1.4826) * F.col("lane_mad"))
     return (
         s.where(F.col("lane_mad") > 0)

@@ -19,12 +19,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulage.plans.workspace import shared_root
-
-
-def _cut(df: DataFrame) -> DataFrame:
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from haulage.plans.workspace import cut_lineage
 
 
 def star_edges(memberships: DataFrame, group_cols: list[str], node: str) -> DataFrame:
@@ -72,10 +67,10 @@ def component_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has one column ``node``; ``edges`` has columns ``a`` and ``b``
     of the same (orderable) type. Nodes without edges label themselves.
     """
-    e = _cut(edges.where(F.col("a") != F.col("b")).distinct())
+    e = cut_lineage(edges.where(F.col("a") != F.col("b")).distinct())
     before, now = None, _state(e)
     while now != before:
-        e = _cut(_small_star(_large_star(e)))
+        e = cut_lineage(_small_star(_large_star(e)))
         before, now = now, _state(e)
     # Converged edges are stars (member, root) with root the least member.
     roots = e.select(F.col("a").alias("node"), F.col("b").alias("label"))
@@ -130,7 +125,7 @@ def branch_hop_distance(trips: DataFrame) -> DataFrame:
     not reached before, so every pair is produced at its least hop count.
     Pairs are bounded by the square of the branch count.
     """
-    edges = _cut(
+    edges = cut_lineage(
         trips.where(
             F.col("origin_branch_id").isNotNull()
             & F.col("dest_branch_id").isNotNull()
@@ -142,7 +137,7 @@ def branch_hop_distance(trips: DataFrame) -> DataFrame:
     known = edges.select(
         F.col("mid").alias("from_branch_id"), "to_branch_id", F.lit(1).alias("hops")
     )
-    known = _cut(known)
+    known = cut_lineage(known)
     frontier = known
     for k in count(2):
         step = (
@@ -154,9 +149,9 @@ def branch_hop_distance(trips: DataFrame) -> DataFrame:
             .join(known, ["from_branch_id", "to_branch_id"], "left_anti")
             .withColumn("hops", F.lit(k))
         )
-        step = _cut(step)
+        step = cut_lineage(step)
         if step.isEmpty():
             break
-        known = _cut(known.unionByName(step))
+        known = cut_lineage(known.unionByName(step))
         frontier = step
     return known.select("from_branch_id", "to_branch_id", F.col("hops").cast("int").alias("hops"))

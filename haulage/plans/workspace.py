@@ -11,7 +11,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 #: The shared folder of each running application.
@@ -32,6 +32,12 @@ def shared_root(spark: SparkSession) -> str:
     return _ROOTS[context.applicationId]
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed once and kept in the shared folder."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def table_location(spark: SparkSession, *parts: str) -> str:
     """A stable path for one stored table below the shared folder."""
     return os.path.join(shared_root(spark), "haulage", *parts)
