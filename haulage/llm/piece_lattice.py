@@ -141,9 +141,16 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in chunk_fields])
 
     chunk_fields = pa.schema(
-        [("row", pa.int64()), ("doc_id", pa.int64()), ("chunk", pa.int32()), ("settled", pa.bool_()), ("text", pa.string()),
-         ("start", pa.int32()), ("end", pa.int32())]
-    )
+        {
+            "row": pa.int64(),
+            "doc_id": pa.int64(),
+            "chunk": pa.int32(),
+            "settled": pa.bool_(),
+            "text": pa.string(),
+            "start": pa.int32(),
+            "end": pa.int32(),
+        }
+    )
     chunks = stored(
         docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
             split, "row long, doc_id long, chunk int, settled boolean, text string, start int, end int"
