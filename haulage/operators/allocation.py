@@ -9,6 +9,9 @@ cent-exact split, which must rank a trip's dockets.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,8 +71,14 @@ def cost_shares(groups: DataFrame, weight: str, hire: DataFrame, keys=TRIP_KEYS)
     # rounds half up to 6 places, from an exact quotient.
     by_weight = F.try_divide(h * w, big_w)
     by_count = F.try_divide(h.cast("decimal(38,2)"), c)
+    # Null-safe keys keep filters out of the totals' side, so that both sides read one shuffle of the groups.
+    totals = totals.withColumnsRenamed({key: f"_{key}" for key in keys})
+    same = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys]
+    has_key = reduce(and_, (F.col(key).isNotNull() for key in keys))
     return (
-        groups.join(totals, list(keys), "left")
+        groups.join(totals, same, "left")
+        .drop(*(f"_{key}" for key in keys))
+        .withColumns({name: F.when(has_key, F.col(name)) for name in ("W", "C", "G")})
         .join(hire, list(keys), "left")
         .withColumn(
             "share",
@@ -114,9 +123,9 @@ def shipment_linehaul_cost(manifest: DataFrame, trips: DataFrame) -> DataFrame:
 
 def docket_costs(share_frame: DataFrame) -> DataFrame:
     """Per docket: summed shares rounded once, and weight counted per header row."""
+    # The group without a docket leaves by its count: a filter on the docket would reach the manifest on one side only.
     return (
-        share_frame.where(F.col("shipment_no").isNotNull())
-        .groupBy("shipment_no")
+        share_frame.groupBy("shipment_no")
         .agg(
             F.round(F.sum("share"), 2).cast("decimal(18,2)").alias("allocated_linehaul_cost"),
             F.sum(
@@ -124,7 +133,10 @@ def docket_costs(share_frame: DataFrame) -> DataFrame:
             )
             .cast("decimal(18,3)")
             .alias("total_linehaul_weight_kg"),
+            F.count("shipment_no").alias("named"),
         )
+        .where(F.col("named") > 0)
+        .drop("named")
     )
 
 
