@@ -1,6 +1,9 @@
-"""SentencePiece segmentation of texts of any length, by a max-plus parallel scan.
+"""SentencePiece segmentation of texts of any length, by the model's own method.
 
-The best segmentation is the one whose pieces' scores add up highest. A giant
+A model that merges pairs is applied to stretches of text that no piece
+crosses, so that its merges are those of the whole text.
+
+A unigram model is applied by a max-plus parallel scan. Its best segmentation is the one whose pieces' scores add up highest. A giant
 text is split into chunks. A piece may cross a boundary, so a boundary has a
 state: how many characters of the next chunk the last piece takes. Each chunk
 yields a matrix of best scores from entry state to exit state; matrices are
@@ -12,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import cache, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,23 +30,23 @@ from haulage.llm.scratch import stored
 CHUNK = 8192
 #: A chunk ends before the last space among its last characters, if there is one: no piece crosses it.
 SPARE = 256
+#: Encoded chunks in one batch of rows.
+ROWS = 500
 #: Chunks whose matrices one task combines.
 SPAN = 256
 SPACE = "▁"
 NOWHERE = -np.inf
+ENCODED = "doc_id long, chunk int, ids array<int>, restored boolean"
 
 
 class Pieces:
-    """The scored vocabulary of a SentencePiece model, read as a lattice whatever the model's own method."""
+    """A SentencePiece model for prepared texts, and its vocabulary with scores (for merges, their order)."""
 
     def __init__(self, model: bytes):
         spec = sentencepiece_model_pb2.ModelProto.FromString(model)
-        spec.trainer_spec.model_type = spec.trainer_spec.UNIGRAM
+        self.scored = spec.trainer_spec.model_type == spec.trainer_spec.UNIGRAM
         spec.normalizer_spec.add_dummy_prefix = False
         spec.normalizer_spec.remove_extra_whitespaces = False
-        rarest = min(p.score for p in spec.pieces if p.type == p.NORMAL and p.piece.strip(SPACE))
-        for p in spec.pieces:  # runs of spaces may have no real score; they count as the rarest piece
-            p.score = max(p.score, rarest - 1)
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=spec.SerializeToString())
         self.scores = {p.piece: p.score for p in spec.pieces if p.type == p.NORMAL}
         self.unknown = min(self.scores.values()) - 10
@@ -62,6 +66,33 @@ class Pieces:
         begins = range(max(0, at - self.longest + 1), at)
         return sorted({0} | {end - at for start in begins for end, _ in self.steps(text, start) if end > at})
 
+    def merged(self, text: str) -> Iterator[tuple[list[int], bool]]:
+        """The ids of each chunk of a prepared text by the model's merges, and whether they give the chunk back.
+
+        A stretch without a place that no piece crosses is merged as a whole,
+        however long it is, and then dealt out in chunks.
+        """
+        inner = [at for at in chunk_bounds(text)[1:-1] if self.crossing(text, at) == [0]]
+        for start, end in zip([0, *inner], [*inner, len(text)]):
+            part = text[start:end]
+            if len(part) <= CHUNK:
+                yield self.checked(self.processor.encode(part), part)
+                continue
+            found = self.processor.encode(part, out_type=str)
+            ids, begin, at = [], 0, 0
+            for piece, number in zip(found, self.processor.piece_to_id(found)):
+                spelled = self.processor.is_byte(number)
+                inside = spelled and 0x80 <= int(piece[3:5], 16) < 0xC0  # not the first byte of its character
+                if at - begin >= CHUNK and not inside:
+                    yield self.checked(ids, part[begin:at])
+                    ids, begin = [], at
+                ids.append(number)
+                at += not inside if spelled else len(piece)
+            yield self.checked(ids, part[begin:])
+
+    def checked(self, ids: list[int], text: str) -> tuple[list[int], bool]:
+        return ids, self.processor.decode(ids) == text.replace(SPACE, " ")
+
     def matrix(self, text: str, start: int, end: int) -> np.ndarray:
         """Best scores from each entry state at ``start`` to each exit state at ``end``."""
         entries, exits = self.crossing(text, start), self.crossing(text, end)
@@ -110,15 +141,39 @@ def chunk_bounds(text: str) -> list[int]:
     return [*bounds, len(text)]
 
 
+def prepared(text: str | None) -> str:
+    """The text as the library writes it before it looks for pieces."""
+    return SPACE + text.replace(" ", SPACE) if text else ""
+
+
+def _encode_by_merges(docs: DataFrame, model: bytes) -> DataFrame:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = _pieces(model)
+        for batch in batches:
+            rows = (
+                (doc_id.as_py(), k, ids, same)
+                for doc_id, text in zip(*batch.columns)
+                for k, (ids, same) in enumerate(pieces.merged(prepared(text.as_py())))
+            )
+            while some := list(islice(rows, ROWS)):
+                columns = [pa.array(x, kind) for x, kind in zip(zip(*some), (pa.int64(), pa.int32(), pa.list_(pa.int32()), pa.bool_()))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "chunk", "ids", "restored"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, ENCODED)
+
+
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """Piece ids of every whole text: ``doc_id, chunk, ids, restored``, one row per chunk.
 
-    The ids of a document are those of its chunks in order. ``restored`` says
+    The ids of a document are those of its chunks in order, and the same as
+    the library gives for the whole text. ``restored`` says
     that decoding the chunk gives its text back. ``model`` is the content of
     a SentencePiece model file. As that library does it, a text is prefixed
     with a space; a NULL or empty text is one chunk without ids. Rows that
     repeat an id give their chunks each.
     """
+    if not _pieces(model).scored:
+        return _encode_by_merges(docs, model)
     longest = _pieces(model).longest
 
     def settled(text: str, start: int, end: int) -> bool:
@@ -131,7 +186,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
             for at in range(0, len(batch), 500):
                 rows = []
                 for row, doc_id, text in zip(*(c.slice(at, 500).to_pylist() for c in batch.columns)):
-                    text = SPACE + text.replace(" ", SPACE) if text else ""
+                    text = prepared(text)
                     bounds = chunk_bounds(text)
                     for k, (a, b) in enumerate(zip(bounds, bounds[1:])):
                         alone = len(bounds) == 2 or settled(text, a, b)
@@ -208,7 +263,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     alone = chunks.where("settled").select("doc_id", "chunk", "text", "start", "end")
     moved = [(F.col(a) + F.col(b)).cast("int").alias(a) for a, b in (("start", "entry"), ("end", "exit"))]
     joined = chunks.where("NOT settled").join(states, ["row", "chunk"]).select("doc_id", "chunk", "text", *moved)
-    return alone.unionByName(joined).mapInArrow(segment, "doc_id long, chunk int, ids array<int>, restored boolean")
+    return alone.unionByName(joined).mapInArrow(segment, ENCODED)
 
 
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
