@@ -16,7 +16,75 @@ from pyspark.sql import functions as F
 
 from haulage.llm.scratch import stored
 
-#: Customary notices and licence texts, by SPDX identifier.
+MIT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    "documentation files (the Software), to deal in the Software without restriction, including without limitation the "
+    "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+    "persons to whom the Software is furnished to do so, subject to the following conditions:"
+)
+MIT_REST = (
+    "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the "
+    "Software. THE SOFTWARE IS PROVIDED AS IS, WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED "
+    "TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE "
+    "AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, "
+    "TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+)
+BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution."
+)
+BSD_NAMES = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+#: What a licence is called in short notices.
+TITLES = (
+    ("MIT", ("MIT License", "MIT License (MIT)")),
+    ("Apache-2.0", ("Apache License, Version 2.0", "Apache 2.0 License")),
+    ("Apache-1.1", ("Apache License, Version 1.1",)),
+    ("GPL-2.0", ("GNU General Public License, version 2", "GNU GPL v2", "GPLv2", "GPL 2.0")),
+    ("GPL-3.0", ("GNU General Public License, version 3", "GNU GPL v3", "GPLv3", "GPL 3.0")),
+    ("LGPL-2.1", ("GNU Lesser General Public License, version 2.1", "LGPL v2.1", "LGPLv2.1")),
+    ("LGPL-3.0", ("GNU Lesser General Public License, version 3", "LGPL v3", "LGPLv3")),
+    ("AGPL-3.0", ("GNU Affero General Public License, version 3", "AGPL v3", "AGPLv3")),
+    ("GPL", ("GNU General Public License", "GNU GPL", "GPL")),
+    ("LGPL", ("GNU Lesser General Public License", "GNU LGPL", "LGPL")),
+    ("AGPL", ("GNU Affero General Public License", "GNU AGPL", "AGPL")),
+    ("MPL-1.1", ("Mozilla Public License, version 1.1", "MPL 1.1")),
+    ("MPL-2.0", ("Mozilla Public License, version 2.0", "MPL 2.0")),
+    ("BSD-2-Clause", ("BSD 2-Clause License", "Simplified BSD License")),
+    ("BSD-3-Clause", ("BSD 3-Clause License", "New BSD License")),
+    ("ISC", ("ISC License",)),
+    ("Unlicense", ("Unlicense",)),
+    ("CC0-1.0", ("CC0 1.0 Universal", "Creative Commons Zero 1.0 Universal License")),
+    *(
+        (f"CC-{short}-{version}", (f"CC {short} {version}", f"Creative Commons {long} {version} {scope} License"))
+        for short, long in (
+            ("BY", "Attribution"),
+            ("BY-SA", "Attribution-ShareAlike"),
+            ("BY-ND", "Attribution-NoDerivatives"),
+            ("BY-NC", "Attribution-NonCommercial"),
+            ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+            ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+        )
+        for version, scope in (("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International"))
+    ),
+)
+#: Families named without a version.
+UNVERSIONED = ("GPL", "LGPL", "AGPL")
+FORMS = (
+    "The {}",
+    "Licensed under the {}.",
+    "This project is licensed under the terms of the {}.",
+    "This work is licensed under the {}.",
+    "This package is released under the {}.",
+    "This software file is distributed under the {}.",
+)
+
+#: Customary notices and licence texts, by SPDX identifier, or by family if they name no version.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     (
@@ -39,8 +107,11 @@ TEMPLATES = (
     ),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("BSD-3-Clause", f"{BSD} {BSD_NAMES}"),
+    ("BSD-3-Clause", BSD_NAMES),
+    ("BSD-2-Clause", BSD),
     (
-        "BSD-3-Clause",
+        "BSD-2-Clause",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ),
@@ -54,13 +125,54 @@ TEMPLATES = (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ),
+    (
+        "Artistic-1.0",
+        "The name of the Copyright Holder may not be used to endorse or promote products derived from this software without "
+        "specific prior written permission.",
+    ),
+    ("MIT", MIT),
+    ("MIT", f"{MIT} {MIT_REST}"),
+    (
+        "Unlicense",
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, "
+        "use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any "
+        "purpose, commercial or non-commercial, and by any means.",
+    ),
+    *(
+        (
+            name,
+            f"This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {kind} Public "
+            f"License as published by the Free Software Foundation; either version {version} of the License, or (at your "
+            "option) any later version.",
+        )
+        for name, work, kind, version in (
+            ("GPL-2.0", "program", "General", "2"),
+            ("GPL-3.0", "program", "General", "3"),
+            ("LGPL-2.1", "library", "Lesser General", "2.1"),
+            ("LGPL-3.0", "library", "Lesser General", "3"),
+            ("AGPL-3.0", "program", "Affero General", "3"),
+        )
+    ),
+    *((name, form.format(title)) for name, titles in TITLES for title in titles for form in FORMS),
+    *((name, f"SPDX-License-Identifier: {name}") for name, _ in TITLES if name not in UNVERSIONED),
 )
+#: Templates whose words other licences' notices contain too: they count only if nothing else in the file matches.
+CONTAINED = [
+    n for n, (name, text) in enumerate(TEMPLATES) if name in UNVERSIONED or name == "BSD-2-Clause" and text.endswith("are met")
+]
+#: A passage without any of these words grants nothing.
+GRANTS = ("license", "licensed", "permission", "permitted", "redistribute", "released", "distributed", "endorse", "cc0")
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)(\.[a-z]+)?$"
 BETWEEN_TERMS = "[^a-z0-9]+"
 
 
 def _terms(text: str) -> set[str]:
-    return set(re.split(BETWEEN_TERMS, text.lower())) - {""}
+    return set(re.split(BETWEEN_TERMS, text.lower().replace("licence", "license"))) - {""}
+
+
+def _version(name: str) -> set[str]:
+    """The numbers that a notice of this licence must have; a zero at the end is often left out."""
+    return set() if name.endswith("-Clause") else set(re.findall(r"\d+", name.removeprefix("CC0"))) - {"0"}
 
 
 def _once(column: Column) -> Column:
@@ -69,7 +181,7 @@ def _once(column: Column) -> Column:
 
 
 def match_templates(passages: DataFrame, least: float) -> DataFrame:
-    """The best template of each passage with a cosine of at least ``least``.
+    """The best template of each path's passages with a cosine of at least ``least``.
 
     ``passages`` has ``path`` and ``passage``; returns ``path, licence,
     score``. A word that no template has weighs most, so a passage is only
@@ -82,11 +194,14 @@ def match_templates(passages: DataFrame, least: float) -> DataFrame:
     for word, n in known.items():
         by_rarity[rarity[n] ** 2].append(word)
     weights = [
-        (number, name, word, rarity[known[word]] ** 2 / math.sqrt(sum(rarity[known[w]] ** 2 for w in words)))
+        (
+            number, name, word, rarity[known[word]] ** 2 / math.sqrt(sum(rarity[known[w]] ** 2 for w in words)),
+            word in _version(name), len(_version(name) & words),
+        )
         for number, (name, words) in enumerate(templates)
         for word in sorted(words)
     ]
-    table = passages.sparkSession.createDataFrame(weights, "template int, licence string, word string, weight double")
+    table = passages.sparkSession.createDataFrame(weights, "template int, licence string, word string, weight double, version boolean, numbers int")
 
     def among(column: str, some: list[str]) -> Column:
         return F.filter(column, lambda word: word.isin(*some))
@@ -99,8 +214,9 @@ def match_templates(passages: DataFrame, least: float) -> DataFrame:
         passages.select(
             "path",
             F.xxhash64("passage").alias("passage"),
-            _once(F.array_distinct(F.split(F.lower("passage"), BETWEEN_TERMS))).alias("words"),
+            _once(F.array_distinct(F.split(F.replace(F.lower("passage"), F.lit("licence"), F.lit("license")), BETWEEN_TERMS))).alias("words"),
         )
+        .where(F.arrays_overlap("words", F.array(*map(F.lit, GRANTS))))
         .select(
             "path",
             "passage",
@@ -115,19 +231,25 @@ def match_templates(passages: DataFrame, least: float) -> DataFrame:
     scores = (
         measured.join(F.broadcast(table), "word")  # the templates' words, whatever the corpus
         .groupBy("path", "passage", "template", "licence")
-        .agg((F.sum("weight") / F.sqrt(F.max("square"))).alias("score"))
-        .where(F.col("score") >= least)
+        .agg(
+            (F.sum("weight") / F.sqrt(F.max("square"))).alias("score"),
+            (F.count_if("version") == F.max("numbers")).alias("same_version"),
+        )
+        .where((F.col("score") >= least) & F.col("same_version"))
     )
-    best = F.max(F.struct(F.round("score", 9).alias("score"), -F.col("template"), "licence"))
-    return scores.groupBy("path").agg(best.alias("best")).select("path", "best.licence", "best.score")
+    best = F.max(F.struct(F.round("score", 9).alias("score"), (-F.col("template")).alias("order"), "licence")).alias("best")
+    each = scores.groupBy("path", "passage").agg(best).select("path", "best.*")
+    whole = ~F.col("order").isin([-n for n in CONTAINED])
+    best = F.max(F.struct(whole.alias("whole"), "score", "order", "licence")).alias("best")
+    return each.groupBy("path").agg(best).select("path", "best.licence", "best.score")
 
 
 def scan_licences(files: DataFrame, least: float = 0.8) -> DataFrame:
     """One row per distinct path: ``path, licence, score, origin, licence_path``.
 
     ``files`` has ``path`` (parts joined by ``/``) and ``text``. Every line
-    and every paragraph of a file may be a notice; a licence file is also
-    compared as a whole. Without a notice a file takes the licence of the
+    and every paragraph of a file may be a notice (a line of comment marks
+    only ends a paragraph); a licence file is also compared as a whole. Without a notice a file takes the licence of the
     licence file in the nearest directory at or above its own (``origin``
     ``directory``), or none. NULL paths are left out, NULL texts have no
     notice. Of several licence files in a directory the best match counts,
@@ -137,7 +259,7 @@ def scan_licences(files: DataFrame, least: float = 0.8) -> DataFrame:
     text = F.col("text")
     passages = F.concat(
         F.split(text, "\n"),
-        F.filter(F.split(text, r"\n\s*\n"), lambda part: part.contains("\n")),
+        F.filter(F.split(text, r"\n(?:[^\p{L}\p{N}\n]*\n)+"), lambda part: part.contains("\n")),
         F.when(F.col("path").rlike(LICENCE_FILE), F.array(text)).otherwise(F.array()),
     )
     own = stored(match_templates(files.select("path", F.explode(passages).alias("passage")), least))

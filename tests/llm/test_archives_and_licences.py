@@ -33,6 +33,38 @@ def test_audit_of_odd_replicas(spark):
     assert {r.damage for r in fixity.audit_replicas(odd, none).collect()} == {"missing in second"}
 
 
+def test_customary_notices_are_told_apart(spark):
+    gpl = (
+        "/*\n * frob - a tool made up for this test\n *\n * This program is free software; you can redistribute it and/or\n"
+        " * modify it under the terms of the GNU General Public License\n * as published by the Free Software Foundation; either"
+        " version {}\n * of the License, or (at your option) any later version.\n *\n * You should have received a copy.\n */\nint x;\n"
+    )
+    mit = "# Copyright 2020 A. Person\n#\n# " + licences.MIT.replace(", ", ",\n# ") + "\n#\n# " + licences.MIT_REST + "\nimport os\n"
+    bsd = "// Copyright 2020 A. Person\n//\n// " + licences.BSD.replace(": 1.", ":\n//\n// 1.") + "\n//\n"
+    cases = [
+        ("MIT", "Licensed under the MIT License."),
+        ("MIT", "The MIT License (MIT)"),
+        ("MIT", "// SPDX-License-Identifier: MIT"),
+        ("MIT", "This package is released under the MIT licence."),
+        ("MIT", mit),
+        ("GPL-2.0", gpl.format(2)),
+        ("GPL-3.0", gpl.format(3)),
+        ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+        ("GPL", "Licensed under the GNU General Public License."),
+        ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+        ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+        ("CC-BY-SA-3.0", "Licensed under CC BY-SA 3.0."),
+        ("BSD-2-Clause", bsd),
+        ("BSD-3-Clause", bsd + "// " + licences.BSD_NAMES.replace("the copyright holder", "Person Ltd") + "\n"),
+        ("Apache-2.0", "# SPDX-License-Identifier: Apache-2.0"),
+        (None, "The driver showed a license at the gate and the goods were released."),
+        (None, "All rights reserved. No license is granted to anyone."),
+    ]
+    rows = [(f"{i}.c", text) for i, (_, text) in enumerate(cases)]
+    found = {r.path: r.licence for r in licences.scan_licences(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert [(found[f"{i}.c"], text) for i, (_, text) in enumerate(cases)] == cases
+
+
 def test_nearest_licence_counts(spark):
     texts = dict(licences.TEMPLATES[::-1])
     files = {
