@@ -1,7 +1,8 @@
 """Best-fit packing of tokenised documents into sequences, by a tree of merges.
 
-Each partition packs its own pieces best-fit and emits the nearly full
-sequences. Underfull ones go on as items to a task that gathers the leftovers
+The pieces, without their texts, are spread over the tasks by a hash, so that
+long ones meet the short ones that fill their room wherever they were stored.
+Each task packs its own pieces best-fit and emits the nearly full sequences. Underfull ones go on as items to a task that gathers the leftovers
 of several partitions, and so on until one task remains.
 """
 
@@ -25,20 +26,16 @@ from haulage.llm.scratch import stored
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A sequence with at most this share of its room left is nearly full.
 SLACK = 1 / 256
+#: Pieces that one task of the first round packs, about.
+PER_TASK = 20_000
 #: Partitions whose leftovers one task gathers in the next round.
 FAN_IN = 8
 #: Leftover sequences that a task hands on, the emptiest first. The others are emitted as they are.
 HANDED_ON = 20_000
 
 PIECE = "struct<doc_id:bigint,piece:int,start:bigint,length:bigint,ids_crc32:bigint,offset:bigint>"
-COLUMNS = {
-    "doc_id": pa.int64(),
-    "piece": pa.int32(),
-    "start": pa.int64(),
-    "length": pa.int64(),
-    "ids_crc32": pa.int64(),
-    "offset": pa.int64(),
-}
+CUT = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64()}
+COLUMNS = {**CUT, "offset": pa.int64()}
 
 
 @cache
@@ -112,13 +109,17 @@ def pack_documents(docs: DataFrame, folder: str, room: int = 1024, end_id: int =
     """
     schema = f"done boolean, filled bigint, pieces array<{PIECE}>"
 
-    def first_round(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = byte_bpe(folder)
-        items = []
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            found = []
+            for row, doc_id, text in zip(*(c.to_pylist() for c in batch.columns[:2]), batch.column(2)):
                 ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), end_id], "<u4")
-                items += [(piece["length"], [piece]) for piece in cut(doc_id, ids, room)]
+                found += [{"row": row, **piece} for piece in cut(doc_id, ids, room)]
+            yield pa.RecordBatch.from_pylist(found, pa.schema({"row": pa.int64(), **CUT}))
+
+    def first_round(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items = [(piece["length"], [piece]) for batch in batches for piece in batch.to_pylist()]
         yield from _packed(items, room, False)
 
     def next_round(last: bool):
@@ -128,7 +129,10 @@ def pack_documents(docs: DataFrame, folder: str, room: int = 1024, end_id: int =
 
         return merge
 
-    packed = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(first_round, schema), "done")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
+    pieces = stored(rows.mapInArrow(tokenise, "row long, doc_id long, piece int, start long, length long, ids_crc32 long"))
+    spread = pieces.repartition(1 + pieces.count() // PER_TASK, "row", "piece").drop("row")
+    packed = stored(spread.mapInArrow(first_round, schema), "done")
     finished = packed.where("done")
     tasks = packed.rdd.getNumPartitions()
     while True:

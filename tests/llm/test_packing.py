@@ -37,6 +37,13 @@ def test_leftovers_of_partitions_are_merged(spark):
     assert len(rows) == 64 and rows.sequence_id.nunique() <= rows.length.sum() / 1024 + 1
 
 
+def test_long_documents_meet_short_ones_of_other_partitions(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PER_TASK", 1_000)
+    long, short = (documents(spark, [" word" * n] * 2_000).coalesce(1) for n in (700, 300))
+    rows = packing.pack_documents(long.unionByName(short), FOLDER, room=1024).toPandas()
+    assert len(rows) == 4_000 and rows.sequence_id.nunique() <= 1.05 * 2_000  # 2,667 if each partition packs its own
+
+
 def test_best_fit_puts_each_item_where_least_room_is_left():
     packed = packing.best_fit([(n, [n]) for n in (6, 5, 4, 3, 2)], 10)
     assert sorted((filled, sorted(pieces)) for filled, pieces in packed) == [(10, [4, 6]), (10, [2, 3, 5])] or sorted(
