@@ -162,7 +162,8 @@ CONTAINED = [
 ]
 #: A passage without any of these words grants nothing.
 GRANTS = ("license", "licensed", "permission", "permitted", "redistribute", "released", "distributed", "endorse", "cc0")
-LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)(\.[a-z]+)?$"
+#: Files of these names, but for program code, state the licence of their directory.
+LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying)(\.(?!(c|cc|cpp|cs|css|go|h|java|js|json|kt|php|py|rb|rs|sh|sql|ts|tsx|xml|ya?ml)$)[a-z]+)?$"
 BETWEEN_TERMS = "[^a-z0-9]+"
 
 
@@ -251,7 +252,8 @@ def scan_licences(files: DataFrame, least: float = 0.8) -> DataFrame:
     and every paragraph of a file may be a notice (a line of comment marks
     only ends a paragraph); a licence file is also compared as a whole. Without a notice a file takes the licence of the
     licence file in the nearest directory at or above its own (``origin``
-    ``directory``), or none. NULL paths are left out, NULL texts have no
+    ``directory``), or none. A licence file that no template matches has the
+    licence NULL, and so has what lies below it. NULL paths are left out, NULL texts have no
     notice. Of several licence files in a directory the best match counts,
     then the first by name.
     """
@@ -265,7 +267,8 @@ def scan_licences(files: DataFrame, least: float = 0.8) -> DataFrame:
     own = stored(match_templates(files.select("path", F.explode(passages).alias("passage")), least))
 
     folder = F.regexp_replace("path", "(^|/)[^/]*$", "")
-    first = own.where(F.col("path").rlike(LICENCE_FILE)).withColumn("folder", folder)
+    stated = files.select("path").where(F.col("path").rlike(LICENCE_FILE)).distinct()
+    first = stated.join(own, "path", "left").fillna(0.0, "score").withColumn("folder", folder)
     named = first.groupBy("folder", "score").agg(F.min_by(F.struct("licence", "path"), "path").alias("found"))
     granted = named.groupBy("folder").agg(F.max_by("found", "score").alias("found")).withColumnRenamed("folder", "above")
 

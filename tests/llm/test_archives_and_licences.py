@@ -87,4 +87,31 @@ def test_nearest_licence_counts(spark):
         "main.py": ("MIT", "directory"),
         "library/a.py": ("MIT", "directory"),
     }
+
+
+def test_an_unknown_licence_is_not_passed_over(spark):
+    files = {
+        "LICENSE": licences.MIT,
+        "vendor/LICENSE": "Proprietary. All rights reserved by Person Ltd.",
+        "vendor/x.c": "int x;",
+        "vendor/own.c": "// Licensed under the MIT License.",
+        "empty/COPYING": None,
+        "empty/deep/y.c": "int y;",
+        "code/license.py": "x = 1",
+        "code/z.py": "z = 1",
+    }
+    found = licences.scan_licences(spark.createDataFrame([*files.items()], "path string, text string")).collect()
+    assert {r.path: (r.licence, r.licence_path) for r in found} == {
+        "LICENSE": ("MIT", "LICENSE"),
+        "vendor/LICENSE": (None, "vendor/LICENSE"),
+        "vendor/x.c": (None, "vendor/LICENSE"),
+        "vendor/own.c": ("MIT", "vendor/own.c"),
+        "empty/COPYING": (None, "empty/COPYING"),
+        "empty/deep/y.c": (None, "empty/COPYING"),
+        "code/license.py": ("MIT", "LICENSE"),
+        "code/z.py": ("MIT", "LICENSE"),
+    }
+
+
+def test_no_files(spark):
     assert licences.scan_licences(spark.createDataFrame([], "path string, text string")).count() == 0
