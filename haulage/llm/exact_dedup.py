@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulage.llm.exchange import ask_owners, in_blocks, owner_slices, with_answers
-from haulage.llm.scratch import stored, without
+from haulage.llm.scratch import ROW, numbered, one_of_each, stored
 
 #: Bits of a fingerprint beyond the log2 of the number of documents: one unique text in 2^12 is a false suspect.
 SPARE_BITS = 12
@@ -138,5 +138,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of equal texts, all columns kept."""
-    return without(docs, stored(exact_duplicates(docs).where(~F.col("kept")).select("doc_id")))
+    """``docs`` with one row of each group of equal texts, that of the largest id; all columns kept."""
+    rows = numbered(docs)
+    found = exact_duplicates(rows, ROW).where(~F.col("kept"))
+    return one_of_each(rows, found.select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("label")), largest=True)

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulage.llm.scratch import stored, without
+from haulage.llm.scratch import ROW, numbered, one_of_each, stored
 from haulage.llm.words import per_document
 from haulage.operators.graphs import component_labels
 
@@ -191,6 +191,8 @@ def near_duplicates(docs: DataFrame, width: int = 3, budget: int = 2) -> DataFra
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 3, budget: int = 2) -> DataFrame:
-    """``docs`` with the document of the smallest id of each group, all columns kept."""
-    found = near_duplicates(docs, width, budget)
-    return without(docs, stored(found.where(F.col("doc_id") != F.col("component_id")).select("doc_id")))
+    """``docs`` with one row of each group, that of the smallest id; all columns kept."""
+    rows = numbered(docs)
+    found = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), width, budget)
+    found = found.where(F.col("doc_id") != F.col("component_id"))
+    return one_of_each(rows, found.select(F.col("doc_id").alias(ROW), F.col("component_id").alias("label")), largest=False)

@@ -102,3 +102,13 @@ def test_odd_tables(spark):
         assert stage(tables["empty"]).count() == 0
         left = stage(tables["clashing"])
         assert left.columns == tables["clashing"].columns and left.count() == 2
+        assert {(r.doc_id, r.text) for r in stage(tables["repeated"]).collect()} == {(1, "same text here"), (None, None)}
+        assert stage(tables["repeated"]).count() == 2
+
+
+def test_a_unique_text_stays_when_its_id_repeats(spark):
+    one, other = texts()[:2]
+    docs = spark.createDataFrame([(1, one), (2, one), (1, other), (2, other + " x"), (None, one)], "doc_id long, text string")
+    assert sorted(map(tuple, exact_dedup.drop_exact_duplicates(docs).collect())) == sorted([(2, one), (1, other), (2, other + " x")])
+    docs = spark.createDataFrame([(1, one), (2, one), (2, other), (None, one)], "doc_id long, text string")
+    assert sorted(map(tuple, simhash.drop_near_duplicates(docs).collect())) == sorted([(1, one), (2, other)])
