@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulage.llm import exact_dedup, language_model, packing, piece_lattice, quality_rules, sharding, simhash, token_lengths
+from haulage.llm import (
+    byte_pairs,
+    exact_dedup,
+    language_model,
+    packing,
+    phrases,
+    piece_lattice,
+    quality_rules,
+    sharding,
+    simhash,
+    token_lengths,
+    whitening,
+)
 from haulage.llm.scratch import stored
 
 
@@ -57,3 +69,26 @@ def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every text by the 32k SentencePiece vocabulary, checked by decoding them."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as model:
         return piece_lattice.encode_documents(_table(spark, folder, "documents"), model.read())
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 strongest whitened components of every embedding; a deviation beyond a long is NULL."""
+    whitened = whitening.whiten(_table(spark, folder, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def encode_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every text's ids by the 50k byte-level vocabulary, and of what they decode to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    decoded = byte_pairs.decode_documents(byte_pairs.encode_documents(_table(spark, folder, "documents"), path), path)
+    return decoded.select(
+        "doc_id",
+        F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
