@@ -11,6 +11,7 @@ table is computed anew only until it agrees with the old one.
 from __future__ import annotations
 
 import base64
+import struct
 from collections.abc import Iterator
 from functools import cache
 from itertools import count
@@ -39,34 +40,33 @@ class Vocabulary(dict):
         self.ranks = ranks
         self.token = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
+        self.matches = regex.compile(PATTERN).findall
+        self._beside: dict[tuple[int, int], bool] = {}
+        #: The tokens that stand at the left and at the right end of each token while it is merged together, the single byte first.
+        self.edges: tuple[dict[int, list[int]], ...] = ({}, {})
         self.ends = ahocorasick.Automaton()
-        for token, rank in ranks.items():
+        for token in sorted(ranks, key=len):
+            rank = ranks[token]
+            if halves := self._halves(token):
+                for edge, half in zip(self.edges, halves):
+                    edge[rank] = [*edge[half], rank]
+            elif len(token) == 1:
+                self.edges[0][rank] = self.edges[1][rank] = [rank]
+            else:
+                continue  # merges never make this token: it only stands for a whole match
             self.ends.add_word(token.decode("latin-1"), (rank, len(token)))
         self.ends.make_automaton()
-        self.matches = regex.compile(PATTERN).findall
-        self._halves: dict[int, tuple[int, int] | None] = {}
-        self._beside: dict[tuple[int, int], bool] = {}
 
-    def halves(self, rank: int) -> tuple[int, int] | None:
+    def _halves(self, token: bytes) -> tuple[int, int] | None:
         """The two tokens that BPE merges last into this one; None for single bytes and for tokens it never makes."""
-        if rank not in self._halves:
-            data = self.token[rank]
-            parts = [data[i : i + 1] for i in range(len(data))]
-            while len(parts) > 2:
-                merges = [self.ranks.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
-                at = merges.index(min(merges))
-                if merges[at] == NEVER:
-                    break
-                parts[at : at + 2] = [parts[at] + parts[at + 1]]
-            self._halves[rank] = (self.ranks[parts[0]], self.ranks[parts[1]]) if len(parts) == 2 else None
-        return self._halves[rank]
-
-    def _edge(self, rank: int, side: int) -> list[int]:
-        """The tokens that stand at one side of this one while it is merged together, the single byte first."""
-        edge = [rank]
-        while half := self.halves(edge[-1]):
-            edge.append(half[side])
-        return edge[::-1]
+        parts = [token[i : i + 1] for i in range(len(token))]
+        while len(parts) > 2:
+            merges = [self.ranks.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+            at = merges.index(min(merges))
+            if merges[at] == NEVER:
+                break
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return (self.ranks[parts[0]], self.ranks[parts[1]]) if len(parts) == 2 else None
 
     def beside(self, left: int, right: int) -> bool:
         """True if BPE leaves these two tokens side by side.
@@ -75,25 +75,25 @@ class Vocabulary(dict):
         tokens touch; if they would be merged before either of them grows on
         its own side, the pair does not last. Of equal ranks the left one merges first.
         """
-        if (left, right) not in self._beside:
-            a, b = self._edge(left, 1), self._edge(right, 0)
-            i = j = 0
-            lasts = True
-            while lasts:
-                grows = a[i + 1] if i + 1 < len(a) else NEVER, b[j + 1] if j + 1 < len(b) else NEVER
-                merged = self.ranks.get(self.token[a[i]] + self.token[b[j]], NEVER)
-                if merged < grows[0] and merged <= grows[1] and merged != NEVER:
-                    lasts = False
-                elif min(grows) == NEVER:
-                    break
-                elif grows[0] <= grows[1]:
-                    i += 1
-                else:
-                    j += 1
-            if len(self._beside) > 8 * REMEMBERED:
-                self._beside.clear()
-            self._beside[left, right] = lasts
-        return self._beside[left, right]
+        known = self._beside.get((left, right))
+        if known is not None:
+            return known
+        if len(self._beside) > 8 * REMEMBERED:
+            self._beside.clear()
+        before, after = iter(self.edges[1][left]), iter(self.edges[0][right])
+        a, b = next(before), next(after)
+        next_a, next_b = next(before, NEVER), next(after, NEVER)
+        while True:
+            merged = self.ranks.get(self.token[a] + self.token[b], NEVER)
+            lasts = merged >= next_a or merged > next_b
+            if not lasts or next_a == next_b == NEVER:
+                break
+            if next_a <= next_b:
+                a, next_a = next_a, next(before, NEVER)
+            else:
+                b, next_b = next_b, next(after, NEVER)
+        self._beside[left, right] = lasts
+        return lasts
 
     def last_tokens(self, data: bytes, known: list[int] | None = None, old: list[int] | None = None, same: int = 0) -> list[int]:
         """The last token of every prefix of ``data``; -1 for the empty one.
@@ -104,15 +104,25 @@ class Vocabulary(dict):
         rest is the same.
         """
         last = list(known or [-1])
+        beside = self._beside.get
+        if known is None:
+            done = 0
+            for end, (rank, size) in self.ends.iter(data.decode("latin-1")):
+                if end >= done:
+                    before = last[end + 1 - size]
+                    if before < 0 or (lasts := beside((before, rank))) or (lasts is None and self.beside(before, rank)):
+                        last.append(rank)
+                        done = end + 1
+            return last
         start = max(len(last) - self.longest, 0)
         shift = len(data) + 1 - len(old) if old else 0
         agree = 0
         for end, (rank, size) in self.ends.iter(data[start:].decode("latin-1")):
             at = start + end + 1
-            if at < len(last) or start + end + 1 < size:
-                continue
+            if at < len(last):
+                continue  # the prefix has its token
             before = last[at - size]
-            if (size == 1 or self.halves(rank)) and (before < 0 or self.beside(before, rank)):
+            if before < 0 or self.beside(before, rank):
                 last.append(rank)
                 if old and at - self.longest >= same:
                     agree = agree + 1 if old[at - shift] == rank else 0
@@ -122,16 +132,22 @@ class Vocabulary(dict):
 
     def walk_back(self, last: list[int]) -> list[int]:
         """The ids of the whole from the last tokens of its prefixes."""
-        ids, at = [], len(last) - 1
+        ids, at, token = [], len(last) - 1, self.token
         while at:
-            ids.append(last[at])
-            at -= len(self.token[last[at]])
-        return ids[::-1]
+            rank = last[at]
+            ids.append(rank)
+            at -= len(token[rank])
+        ids.reverse()
+        return ids
+
+    @staticmethod
+    def packed(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, match: str) -> bytes:
         data = match.encode("utf-8", "surrogatepass")
         whole = self.ranks.get(data)
-        ids = np.array(self.walk_back(self.last_tokens(data)) if whole is None else [whole], "<u4").tobytes()
+        ids = self.packed(self.walk_back(self.last_tokens(data)) if whole is None else [whole])
         if len(match) <= SHORT:
             if len(self) >= REMEMBERED:
                 self.clear()
