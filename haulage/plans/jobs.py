@@ -35,7 +35,7 @@ from haulage.operators import (
     shipments,
     sla,
 )
-from haulage.plans.stored_table import StoredTable
+from haulage.plans.stored_table import StoredTable, TableSet
 from haulage.plans.workspace import source_location
 from haulage.sources import Tables
 from haulage.streaming import streams
@@ -151,8 +151,7 @@ def shipment_receivables_ageing(spark: SparkSession, root: str, as_of=DEFAULT_AS
 def store_report(spark: SparkSession, root: str, df: DataFrame, name: str, as_of) -> DataFrame:
     """Write a report for one clock, partitioned by booking month, and read it back.
 
-    A further run for the same clock replaces the table. Rows are not
-    shuffled by month first, which would send a whole month to one task.
+    A further run for the same clock replaces the table.
     """
     table = StoredTable(spark, source_location(spark, root, name, as_of_tag(as_of)))
     table.replace_all(df.withColumn("shipment_month", month_start("shipment_date")), "shipment_month")
@@ -371,21 +370,27 @@ def customer_group_exposure(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _split_store(spark: SparkSession, root: str, df: DataFrame, name: str, flag: str) -> DataFrame:
-    """Replace a stored table whose partitions are the clean rows (``flag`` true) and the quarantine."""
-    table = StoredTable(spark, source_location(spark, root, name))
-    table.replace_all(df, flag)
-    return table.read()
+    """Publish the rows where ``flag`` is true as table ``clean`` and the others as ``quarantine``; return both."""
+    tables = intake_tables(spark, root, name)
+    clean, quarantine = tables.split(df, flag)
+    tables.publish({"clean": clean, "quarantine": quarantine})
+    return tables.read("clean").withColumn(flag, F.lit(True)).unionByName(tables.read("quarantine").withColumn(flag, F.lit(False)))
+
+
+def intake_tables(spark: SparkSession, root: str, name: str) -> TableSet:
+    """The tables of one intake job (``shipment_intake``, ``delivery_run_sheet_intake``): ``clean`` and ``quarantine``."""
+    return TableSet(spark, source_location(spark, root, name, "tables"))
 
 
 def shipment_intake_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Check every booking; store clean and quarantined bookings; return the verdicts."""
+    """Check every booking; store clean and quarantined bookings as two tables; return the verdicts."""
     t = _tables(spark, root)
     checked = quality.validated_shipments(t.fct_shipment, t.dim_customer, t.dim_pincode)
     return _split_store(spark, root, checked, "shipment_intake", "valid").select("id", "shipment_no", "issues", "valid")
 
 
 def delivery_run_sheet_intake(spark: SparkSession, root: str) -> DataFrame:
-    """Load attempts once per entry; store clean and quarantined attempts; return them all."""
+    """Load attempts once per entry; store clean and quarantined attempts as two tables; return them all."""
     t = _tables(spark, root)
     checked = quality.run_sheet_intake(t.fct_delivery_run_sheet, t.fct_shipment).withColumn(
         "clean", F.size("issues") == 0

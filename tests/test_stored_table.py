@@ -1,11 +1,12 @@
 """Stored tables change in one step: reruns replace, deletes hold, and a stopped run changes nothing."""
 
+import os
 import tempfile
 
 import pytest
 from freight_data import data_dir
 
-from haulage.plans import jobs, refresh
+from haulage.plans import jobs, refresh, stored_table
 from haulage.plans.stored_table import KeyedTable, StoredTable
 from haulage.plans.workspace import source_location, source_tag
 
@@ -35,11 +36,62 @@ def test_upserts_and_deletes_by_key(spark):
     assert content(table) == []
 
 
+def test_buckets_follow_the_data(spark, monkeypatch):
+    table = keyed(spark)
+    monkeypatch.setattr(stored_table, "BUCKET_BYTES", 2_000)
+    table.upsert(frame(spark, [(i, "a") for i in range(4)]), batch=0)
+    assert table.current()["buckets"] == 4
+    table.upsert(frame(spark, [(i, f"{i * 7919}") for i in range(9_000)]), batch=1)
+    current = table.current()
+    assert current["buckets"] > 8 and current["batch"] == 1
+    table.upsert(frame(spark, [(5, "b")]), batch=2)
+    assert sum(folder != current["folders"][b] for b, folder in table.current()["folders"].items()) == 1
+    assert content(table) == [(i, "b" if i == 5 else f"{i * 7919}") for i in range(9_000)]
+    assert [r.v for r in table.rows_for(frame(spark, [(5, ""), (7, "")])).orderBy("k").collect()] == ["b", "55433"]
+
+
+def files_by_folder(path):
+    found = {}
+    for folder, _, names in os.walk(path):
+        if "=" in os.path.basename(folder):
+            found[os.path.basename(folder)] = sum(name.endswith(".parquet") for name in names)
+    return found
+
+
+def test_few_files_a_partition_but_several_for_a_large_one(spark):
+    rows = spark.range(200_000).selectExpr("id AS k", "IF(id % 100 = 0, 'small', 'large') AS v", "sha(string(id)) AS x").repartition(20)
+    table = StoredTable(spark, tempfile.mkdtemp(prefix="stored-"))
+    table.replace_all(rows, "v")
+    assert set(files_by_folder(table.path).values()) == {1}
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2m")
+    try:
+        table = StoredTable(spark, tempfile.mkdtemp(prefix="stored-"))
+        table.replace_all(rows, "v")
+        bucket = KeyedTable(spark, tempfile.mkdtemp(prefix="stored-"), ["k"], buckets=1)
+        bucket.replace_all(rows)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    files = files_by_folder(table.path)
+    assert files["v=small"] <= files["v=large"] and 2 < files["v=large"] < 20
+    assert files_by_folder(bucket.path)["_bucket=0"] > 2
+
+
+@pytest.mark.parametrize("job,name,key", [("shipment_intake_validation", "shipment_intake", "id"), ("delivery_run_sheet_intake",) * 2 + ("detail_id",)])
+def test_intake_has_a_clean_and_a_quarantine_table(spark, job, name, key):
+    root = data_dir("odd")
+    verdicts = {row[key]: row.issues for row in getattr(jobs, job)(spark, root).collect()}
+    tables = jobs.intake_tables(spark, root, name)
+    clean, quarantine = ([row[key] for row in tables.read(part).collect()] for part in ("clean", "quarantine"))
+    assert len(clean) + len(quarantine) == len(verdicts)
+    assert set(clean) == {k for k, issues in verdicts.items() if not issues}
+    assert {row[key]: row.issues for row in tables.read("quarantine").collect()} == {k: v for k, v in verdicts.items() if v}
+
+
 def test_a_run_that_stops_before_its_commit_changes_nothing(spark, monkeypatch):
     table = keyed(spark)
     table.upsert(frame(spark, [(i, "a") for i in range(9)]), batch=0)
     with monkeypatch.context() as broken:
-        broken.setattr(table, "_publish", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        broken.setattr(table, "_publish", lambda *_, **__: (_ for _ in ()).throw(OSError("stopped")))
         with pytest.raises(OSError):
             table.upsert(frame(spark, [(1, "b")]), batch=1)
     assert content(table) == [(i, "a") for i in range(9)]

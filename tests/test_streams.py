@@ -86,3 +86,13 @@ def test_customer_outstanding_counts_each_bill_once(spark):
             out + (bal or 0),
         )
     assert got == want
+
+
+@pytest.mark.parametrize("stream,table,fixed", [c[:3] for c in CASES] + [("customer_outstanding_stream", "fct_billing", [])])
+def test_an_empty_source_gives_an_empty_table(spark, stream, table, fixed):
+    src, (first, second) = _source(spark, table, fixed)
+    _write_part(spark, src, table, first.iloc[:0], 1)
+    found = getattr(jobs, stream)(spark, src)
+    assert found.count() == (jobs.shipment_sla(spark, src).count() if stream == "sla_status_stream" else 0)
+    _write_part(spark, src, table, second, 2)
+    assert getattr(jobs, stream)(spark, src).count() > 0
