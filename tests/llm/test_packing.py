@@ -12,7 +12,6 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 
 def ids_of(some):
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in some]
 
 
@@ -51,8 +50,31 @@ def test_best_fit_puts_each_item_where_least_room_is_left():
     ) == [10, 10]
 
 
+def test_best_fit_by_counts_is_as_tight_as_by_items():
+    rng = np.random.default_rng(6)
+    for room, most in ((10, 30), (64, 400), (1024, 50_000)):
+        lengths = rng.integers(1, room + 1, most)
+        counts = dict(zip(*(x.tolist() for x in np.unique(lengths, return_counts=True))))
+        merges = packing.Merges(counts, room)
+        assert merges.sequences == len(packing.best_fit([(n, []) for n in lengths.tolist()], room))
+        length = np.repeat([*counts], [*counts.values()])
+        sequence, start = merges.place(length, np.concatenate([np.arange(n) for n in counts.values()]))
+        order = np.lexsort([start, sequence])
+        sequence, start, end = sequence[order], start[order], (start + length)[order]
+        new = np.append(True, sequence[1:] != sequence[:-1])
+        assert (start[new] == 0).all() and (start[1:][~new[1:]] == end[:-1][~new[1:]]).all() and end.max() <= room
+        assert new.sum() == merges.sequences
+
+
+def test_special_tokens_in_a_text(spark):
+    some = ["one <|endoftext|> two", "<|endoftext|>", "  <|endoftext|>\n\n<|endoftext|>x <|endoftext"]
+    rows = {r.doc_id: r for r in packing.pack_documents(documents(spark, some), FOLDER).collect()}
+    for doc_id, ids in enumerate(ids_of(some)):
+        assert 50256 in ids and rows[doc_id].ids_crc32 == zlib.crc32(np.array([*ids, 2], "<u4").tobytes())
+
+
 def test_limits_match_plain_sums(spark):
-    lengths = np.array([len(ids) for ids in ids_of(texts())])
+    lengths = np.array([len(ids) for ids in ids_of(texts())])  # no text has a special token's string
     source = np.arange(len(lengths)) % 3
     histogram = token_lengths.length_histogram(documents(spark), FOLDER, ["source"])
     found = token_lengths.limit_totals(histogram, ["source"]).collect()
