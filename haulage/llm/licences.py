@@ -2,7 +2,8 @@
 
 Notices and licence files are compared with templates by the cosine of sparse
 TF-IDF vectors. A word counts once in a passage, so a passage's vector is its
-set of words. Everything is DataFrame expressions.
+set of words, and each distinct set is compared once however many files have
+it. SPDX tags are read as they stand. Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -47,14 +48,18 @@ TITLES = (
     ("Apache-1.1", ("Apache License, Version 1.1",)),
     ("GPL-2.0", ("GNU General Public License, version 2", "GNU GPL v2", "GPLv2", "GPL 2.0")),
     ("GPL-3.0", ("GNU General Public License, version 3", "GNU GPL v3", "GPLv3", "GPL 3.0")),
+    ("LGPL-2.0", ("GNU Library General Public License, version 2", "LGPL v2", "LGPLv2", "LGPL 2.0")),
     ("LGPL-2.1", ("GNU Lesser General Public License, version 2.1", "LGPL v2.1", "LGPLv2.1")),
     ("LGPL-3.0", ("GNU Lesser General Public License, version 3", "LGPL v3", "LGPLv3")),
     ("AGPL-3.0", ("GNU Affero General Public License, version 3", "AGPL v3", "AGPLv3")),
     ("GPL", ("GNU General Public License", "GNU GPL", "GPL")),
     ("LGPL", ("GNU Lesser General Public License", "GNU LGPL", "LGPL")),
     ("AGPL", ("GNU Affero General Public License", "GNU AGPL", "AGPL")),
+    *((f"GFDL-{n}", (f"GNU Free Documentation License, Version {n}", f"GFDL {n}")) for n in ("1.1", "1.2", "1.3")),
+    ("GFDL", ("GNU Free Documentation License", "GFDL")),
     ("MPL-1.1", ("Mozilla Public License, version 1.1", "MPL 1.1")),
     ("MPL-2.0", ("Mozilla Public License, version 2.0", "MPL 2.0")),
+    ("BSD", ("BSD License",)),
     ("BSD-2-Clause", ("BSD 2-Clause License", "Simplified BSD License")),
     ("BSD-3-Clause", ("BSD 3-Clause License", "New BSD License")),
     ("ISC", ("ISC License",)),
@@ -74,7 +79,7 @@ TITLES = (
     ),
 )
 #: Families named without a version.
-UNVERSIONED = ("GPL", "LGPL", "AGPL")
+UNVERSIONED = ("GPL", "LGPL", "AGPL", "GFDL", "BSD")
 FORMS = (
     "The {}",
     "Licensed under the {}.",
@@ -148,14 +153,25 @@ TEMPLATES = (
         for name, work, kind, version in (
             ("GPL-2.0", "program", "General", "2"),
             ("GPL-3.0", "program", "General", "3"),
+            ("LGPL-2.0", "library", "Library General", "2"),
             ("LGPL-2.1", "library", "Lesser General", "2.1"),
             ("LGPL-3.0", "library", "Lesser General", "3"),
             ("AGPL-3.0", "program", "Affero General", "3"),
         )
     ),
+    *(
+        (
+            f"GFDL-{version}",
+            "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation "
+            f"License, Version {version} or any later version published by the Free Software Foundation; with no Invariant "
+            "Sections, no Front-Cover Texts, and no Back-Cover Texts.",
+        )
+        for version in ("1.1", "1.2", "1.3")
+    ),
     *((name, form.format(title)) for name, titles in TITLES for title in titles for form in FORMS),
-    *((name, f"SPDX-License-Identifier: {name}") for name, _ in TITLES if name not in UNVERSIONED),
 )
+#: A tag that names the file's licence, or several joined by AND, OR and WITH.
+SPDX = r"SPDX-License-Identifier:[ \t]*(\(*[A-Za-z0-9][A-Za-z0-9.+-]*\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[A-Za-z0-9][A-Za-z0-9.+-]*\)*)*)"
 #: Templates whose words other licences' notices contain too: they count only if nothing else in the file matches.
 CONTAINED = [
     n for n, (name, text) in enumerate(TEMPLATES) if name in UNVERSIONED or name == "BSD-2-Clause" and text.endswith("are met")
@@ -171,9 +187,14 @@ def _terms(text: str) -> set[str]:
     return set(re.split(BETWEEN_TERMS, text.lower().replace("licence", "license"))) - {""}
 
 
-def _version(name: str) -> set[str]:
-    """The numbers that a notice of this licence must have; a zero at the end is often left out."""
-    return set() if name.endswith("-Clause") else set(re.findall(r"\d+", name.removeprefix("CC0"))) - {"0"}
+def _version(name: str, words: set[str]) -> set[str]:
+    """The template's words that a notice of this licence must have: its numbers, and what kind of GNU licence it is.
+
+    A zero at the end is often left out. The text of a BSD licence doesn't say how many clauses it has.
+    """
+    if name.endswith("-Clause") and "clause" not in words:
+        return set()
+    return (set(re.findall(r"\d+", name.removeprefix("CC0"))) - {"0"} | {"library", "lesser", "affero"}) & words - ({"library"} if "lesser" in words else set())
 
 
 def _once(column: Column) -> Column:
@@ -197,7 +218,7 @@ def match_templates(passages: DataFrame, least: float) -> DataFrame:
     weights = [
         (
             number, name, word, rarity[known[word]] ** 2 / math.sqrt(sum(rarity[known[w]] ** 2 for w in words)),
-            word in _version(name), len(_version(name) & words),
+            word in _version(name, words), len(_version(name, words)),
         )
         for number, (name, words) in enumerate(templates)
         for word in sorted(words)
@@ -214,24 +235,26 @@ def match_templates(passages: DataFrame, least: float) -> DataFrame:
     measured = (
         passages.select(
             "path",
-            F.xxhash64("passage").alias("passage"),
             _once(F.array_distinct(F.split(F.replace(F.lower("passage"), F.lit("licence"), F.lit("license")), BETWEEN_TERMS))).alias("words"),
         )
         .where(F.arrays_overlap("words", F.array(*map(F.lit, GRANTS))))
         .select(
             "path",
-            "passage",
             (F.size("words") - F.array_contains("words", "").cast("int")).alias("n_words"),
-            _once(among("words", sorted(known))).alias("matched"),
+            _once(F.array_sort(among("words", sorted(known)))).alias("matched"),
         )
         .where((F.size("matched") > 0) & (at_most * (1 - least**2) >= unfamiliar * least**2))
-        .select("path", "passage", "matched", _once(familiar + unfamiliar).alias("square"))
-        .select("path", "passage", "square", F.explode("matched").alias("word"))
-        .dropDuplicates(["path", "passage", "word"])
+        .select("path", "matched", _once(familiar + unfamiliar).alias("square"))
+        .withColumn("set", F.xxhash64("matched", "square"))
     )
+    measured = stored(measured)
+    # The scores of a set of words are added up in the task that has the set: nothing is shuffled by word.
+    tasks = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets = measured.select("set", "matched", "square").dropDuplicates(["set"]).repartition(tasks, "set")
     scores = (
-        measured.join(F.broadcast(table), "word")  # the templates' words, whatever the corpus
-        .groupBy("path", "passage", "template", "licence")
+        sets.select("set", "square", F.explode("matched").alias("word"))
+        .join(F.broadcast(table), "word")  # the templates' words, whatever the corpus
+        .groupBy("set", "template", "licence")
         .agg(
             (F.sum("weight") / F.sqrt(F.max("square"))).alias("score"),
             (F.count_if("version") == F.max("numbers")).alias("same_version"),
@@ -239,7 +262,7 @@ def match_templates(passages: DataFrame, least: float) -> DataFrame:
         .where((F.col("score") >= least) & F.col("same_version"))
     )
     best = F.max(F.struct(F.round("score", 9).alias("score"), (-F.col("template")).alias("order"), "licence")).alias("best")
-    each = scores.groupBy("path", "passage").agg(best).select("path", "best.*")
+    each = measured.select("path", "set").join(scores.groupBy("set").agg(best).select("set", "best.*"), "set")
     whole = ~F.col("order").isin([-n for n in CONTAINED])
     best = F.max(F.struct(whole.alias("whole"), "score", "order", "licence")).alias("best")
     return each.groupBy("path").agg(best).select("path", "best.licence", "best.score")
@@ -248,9 +271,11 @@ def match_templates(passages: DataFrame, least: float) -> DataFrame:
 def scan_licences(files: DataFrame, least: float = 0.8) -> DataFrame:
     """One row per distinct path: ``path, licence, score, origin, licence_path``.
 
-    ``files`` has ``path`` (parts joined by ``/``) and ``text``. Every line
-    and every paragraph of a file may be a notice (a line of comment marks
-    only ends a paragraph); a licence file is also compared as a whole. Without a notice a file takes the licence of the
+    ``files`` has ``path`` (parts joined by ``/``) and ``text``. Every line,
+    sentence and paragraph of a file may be a notice (a line of comment marks
+    only ends a paragraph); a licence file is also compared as a whole. An
+    SPDX tag overrules all notices; its expression is returned as it stands,
+    the first of several. Without a notice a file takes the licence of the
     licence file in the nearest directory at or above its own (``origin``
     ``directory``), or none. A licence file that no template matches has the
     licence NULL, and so has what lies below it. NULL paths are left out, NULL texts have no
@@ -259,12 +284,21 @@ def scan_licences(files: DataFrame, least: float = 0.8) -> DataFrame:
     """
     files = files.where(F.col("path").isNotNull())
     text = F.col("text")
+    sentence = r"[.;!][ \t]+(?=[A-Z])|\n"  # a notice may be followed by more text on its line
     passages = F.concat(
         F.split(text, "\n"),
+        F.when(text.rlike(r"(?i)licen[cs]e"), F.split(text, sentence)).otherwise(F.array()),
         F.filter(F.split(text, r"\n(?:[^\p{L}\p{N}\n]*\n)+"), lambda part: part.contains("\n")),
         F.when(F.col("path").rlike(LICENCE_FILE), F.array(text)).otherwise(F.array()),
     )
-    own = stored(match_templates(files.select("path", F.explode(passages).alias("passage")), least))
+    tags = files.select("path", F.regexp_extract("text", SPDX, 1).alias("tag")).where(F.col("tag") != "")
+    tagged = tags.groupBy("path").agg(F.min("tag").alias("tag"))
+    compared = match_templates(files.select("path", F.explode(passages).alias("passage")), least)
+    own = stored(
+        compared.join(tagged, "path", "full").select(
+            "path", F.coalesce("tag", "licence").alias("licence"), F.when(F.col("tag").isNotNull(), 1.0).otherwise(F.col("score")).alias("score")
+        )
+    )
 
     folder = F.regexp_replace("path", "(^|/)[^/]*$", "")
     stated = files.select("path").where(F.col("path").rlike(LICENCE_FILE)).distinct()

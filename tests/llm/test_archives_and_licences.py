@@ -1,4 +1,6 @@
+import math
 import random
+from collections import Counter, defaultdict
 
 from haulage.llm import fixity, licences
 
@@ -57,6 +59,20 @@ def test_customary_notices_are_told_apart(spark):
         ("BSD-2-Clause", bsd),
         ("BSD-3-Clause", bsd + "// " + licences.BSD_NAMES.replace("the copyright holder", "Person Ltd") + "\n"),
         ("Apache-2.0", "# SPDX-License-Identifier: Apache-2.0"),
+        ("GPL-2.0-or-later", "/* SPDX-License-Identifier: GPL-2.0-or-later */"),
+        ("GPL-2.0-only", "# SPDX-License-Identifier: GPL-2.0-only\nLicensed under the MIT License."),
+        ("MIT OR Apache-2.0", "// SPDX-License-Identifier: MIT OR Apache-2.0\n"),
+        ("(MIT AND BSD-3-Clause) OR GPL-2.0+", "<!-- SPDX-License-Identifier: (MIT AND BSD-3-Clause) OR GPL-2.0+ -->"),
+        ("MIT", "Licensed under the MIT license. See LICENSE file in the project root for full license information."),
+        ("BSD", "Released under the BSD license"),
+        ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
+        (
+            "GFDL-1.2",
+            "Permission is granted to copy, distribute and/or modify this manual under the terms of the GNU Free Documentation License,"
+            " Version 1.2 or any later version published by the Free Software Foundation; with no Invariant Sections.",
+        ),
+        ("LGPL-2.0", gpl.format(2).replace("program", "library").replace("GNU General", "GNU Library General")),
+        ("LGPL-2.1", gpl.format("2.1").replace("program", "library").replace("GNU General", "GNU Lesser General")),
         (None, "The driver showed a license at the gate and the goods were released."),
         (None, "All rights reserved. No license is granted to anyone."),
     ]
@@ -65,6 +81,39 @@ def test_customary_notices_are_told_apart(spark):
     assert [(found[f"{i}.c"], text) for i, (_, text) in enumerate(cases)] == cases
 
 
+def plain_scores(text, least):
+    """The best template of one passage, with the whole TF-IDF vectors written out."""
+    templates = [(name, licences._terms(t)) for name, t in licences.TEMPLATES]
+    known = Counter(w for _, words in templates for w in words)
+    rarity = defaultdict(lambda: 1 + math.log(1 + len(templates)), {w: 1 + math.log((1 + len(templates)) / (1 + n)) for w, n in known.items()})
+    words = licences._terms(text)
+    best = []
+    for order, (name, own) in enumerate(templates):
+        dot = sum(rarity[w] ** 2 for w in words & own)
+        cosine = dot / math.sqrt(sum(rarity[w] ** 2 for w in words) * sum(rarity[w] ** 2 for w in own))
+        if cosine >= least and licences._version(name, own) <= words:
+            best.append((round(cosine, 9), -order, name))
+    return max(best)[::2] if best else None
+
+
+def test_scores_equal_plain_cosines(spark):
+    rng = random.Random(9)
+    texts = []
+    for _, template in rng.choices(licences.TEMPLATES, k=150):
+        words = template.split()
+        for _ in range(rng.randrange(4)):
+            words.insert(rng.randrange(len(words) + 1), rng.choice(["this", "Software", "zebra", "2", "license"]))
+        texts.append(" ".join(w for w in words if rng.random() > 0.05))
+    rows = [(f"{i}", text) for i, text in enumerate(texts * 2)]
+    found = {r.path: (r.score, r.licence) for r in licences.match_templates(spark.createDataFrame(rows, "path string, passage string"), 0.8).collect()}
+    granted = [t for t in texts if licences._terms(t) & set(licences.GRANTS)]
+    assert len(granted) > 100
+    for i, text in enumerate(texts * 2):
+        want = plain_scores(text, 0.8) if licences._terms(text) & set(licences.GRANTS) else None
+        assert (want is None) == (f"{i}" not in found)
+        assert want is None or (abs(want[0] - found[f"{i}"][0]) < 2e-9 and want[1] == found[f"{i}"][1])
+
+
 def test_nearest_licence_counts(spark):
     texts = dict(licences.TEMPLATES[::-1])
     files = {
