@@ -6,7 +6,8 @@ every round is a grouped ``min`` plus a join, the edge set shrinks toward
 one star per component, and the number of rounds grows with the log of the
 component size rather than its diameter. Links inside a group (dockets on
 one trip, bills of one docket) are given as a star to the group's least
-member, never as all pairs.
+member, never as all pairs. The links of a star's centre are not gathered
+in one task.
 
 Each round's edges are checkpointed to the shared folder, which cuts the
 plan lineage and lets a lost executor's work be re-read instead of redone.
@@ -19,6 +20,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulage.functions.joins import join_crowded
 from haulage.plans.workspace import cut_lineage
 
 
@@ -29,26 +31,25 @@ def star_edges(memberships: DataFrame, group_cols: list[str], node: str) -> Data
     return m.join(least, group_cols, "inner").where(F.col("a") != F.col("b")).select("a", "b").distinct()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, total: int) -> DataFrame:
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
-    low = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
+    low = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"), F.count(F.lit(1)).alias("links"))
     return (
-        both.where(F.col("v") > F.col("u"))
-        .join(low, "u", "inner")
+        join_crowded(both.where(F.col("v") > F.col("u")), low, "u", "links", 2 * total)
         .select(F.col("v").alias("a"), F.col("m").alias("b"))
         .distinct()
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, total: int) -> DataFrame:
     oriented = edges.select(
         F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")
     ).distinct()
-    low = oriented.groupBy("u").agg(F.min("v").alias("m"))
+    low = oriented.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("links"))
     spokes = (
-        oriented.join(low, "u", "inner")
+        join_crowded(oriented, low, "u", "links", total)
         .where(F.col("v") != F.col("m"))
         .select(F.col("v").alias("a"), F.col("m").alias("b"))
     )
@@ -70,7 +71,7 @@ def component_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     e = cut_lineage(edges.where(F.col("a") != F.col("b")).distinct())
     before, now = None, _state(e)
     while now != before:
-        e = cut_lineage(_small_star(_large_star(e)))
+        e = cut_lineage(_small_star(_large_star(e, now[0]), now[0]))
         before, now = now, _state(e)
     # Converged edges are stars (member, root) with root the least member.
     roots = e.select(F.col("a").alias("node"), F.col("b").alias("label"))
