@@ -249,3 +249,35 @@ def transit_time_by_lane(tables, rules=DEFAULT_RULES) -> DataFrame:
         "min_days",
         "max_days",
     )
+
+
+def revenue_cube(tables, rules=DEFAULT_RULES) -> DataFrame:
+    """Shipments, customers, weight and revenue by lane, customer and month, with every subtotal.
+
+    ``grouped_by`` names the dimensions of a row, so that a booking without
+    a customer differs from a subtotal over all customers. The cube is built
+    over one row per lane, customer and month, not over the bookings.
+    """
+    dimensions = ["lane_name", "customer_id", "month"]
+    booked = with_revenue(lane_shipments(tables, rules), ("revenue_excl_gst",))
+    cells = booked.groupBy("lane_name", F.col("bill_to_id").alias("customer_id"), month_start("shipment_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.sum(zero_if_null("charged_weight_round_off")).alias("weight"),
+        F.sum("revenue_excl_gst").alias("revenue"),
+    )
+    named = F.concat_ws("+", *(F.when(F.grouping(d) == 0, F.lit(d)) for d in dimensions))
+    return (
+        cells.withColumn("customer", F.col("customer_id"))
+        .cube(*dimensions)
+        .agg(
+            named.alias("grouped_by"),
+            F.sum("shipments").alias("shipments"),
+            F.count_distinct("customer").alias("customers"),
+            F.sum("weight").cast("decimal(18,3)").alias("charged_weight_kg"),
+            F.sum("revenue").cast(MONEY).alias("revenue_excl_gst"),
+        )
+        .select(
+            F.when(F.col("grouped_by") == "", "total").otherwise(F.col("grouped_by")).alias("grouped_by"),
+            *dimensions, "shipments", "customers", "charged_weight_kg", "revenue_excl_gst",
+        )
+    )

@@ -57,3 +57,15 @@ SELECT shipment_id, shipment_no, lane_name, yield_per_kg, lane_median, lane_mad,
 FROM y JOIN m USING (lane_name) JOIN d USING (lane_name)
 WHERE lane_mad > 0 AND abs((yield_per_kg - lane_median) / (1.4826 * lane_mad)) > 3.5
 """
+
+REVENUE_CUBE = f"""
+WITH s AS (SELECT b.lane_name, f.bill_to_id AS customer_id, CAST(date_trunc('month', f.shipment_date) AS DATE) AS month,
+                  coalesce(f.charged_weight_round_off, 0) AS kg, coalesce(f.sub_total, 0) AS revenue
+           FROM ({BASE_SHIPMENTS}) b JOIN fct_shipment f ON f.id = b.shipment_id)
+SELECT coalesce(nullif(concat_ws('+', CASE WHEN grouping(lane_name) = 0 THEN 'lane_name' END,
+                                 CASE WHEN grouping(customer_id) = 0 THEN 'customer_id' END,
+                                 CASE WHEN grouping(month) = 0 THEN 'month' END), ''), 'total') AS grouped_by,
+       lane_name, customer_id, month, count(*) AS shipments, count(DISTINCT customers.id) AS customers,
+       CAST(sum(kg) AS DECIMAL(18,3)) AS charged_weight_kg, CAST(sum(revenue) AS DECIMAL(18,2)) AS revenue_excl_gst
+FROM (SELECT *, {{'id': customer_id}} AS customers FROM s) GROUP BY CUBE (lane_name, customer_id, month)
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from haulage.config import DEFAULT_AS_OF, DEFAULT_RULES
 from haulage.functions import as_of_tag, month_start
 from haulage.operators import (
+    accounts,
     allocation,
     approximate,
     billing,
@@ -265,6 +266,15 @@ def billing_intake(spark: SparkSession, root: str) -> DataFrame:
     return bills.read().select(*billing.INTAKE_COLUMNS)
 
 
+def customer_account_statements(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return accounts.customer_account_statements(_tables(spark, root).fct_billing, as_of)
+
+
+def followup_call_outcomes(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _tables(spark, root)
+    return accounts.followup_call_outcomes(t.fct_bill_followups, t.fct_billing, as_of)
+
+
 # ---- commercial --------------------------------------------------------------
 
 
@@ -305,6 +315,10 @@ def lane_yield_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return commercial.lane_yield_percentiles(_tables(spark, root))
 
 
+def revenue_cube(spark: SparkSession, root: str) -> DataFrame:
+    return commercial.revenue_cube(_tables(spark, root))
+
+
 def transit_time_by_lane(spark: SparkSession, root: str) -> DataFrame:
     return commercial.transit_time_by_lane(_tables(spark, root))
 

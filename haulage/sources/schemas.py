@@ -114,6 +114,14 @@ SCHEMAS: dict[str, StructType] = {
         ("balance_collectable", StringType()),
         ("closing_date", TS),
     ),
+    "fct_bill_followups": _struct(
+        ("followup_id", LongType()),
+        ("fyear", IntegerType()),
+        ("bill_id", LongType()),
+        ("contacted_on", TS),
+        ("reply", StringType()),
+        ("promised_date", TS),
+    ),
     "fct_local_runs": _struct(
         ("run_id", LongType()),
         ("run_type", StringType()),

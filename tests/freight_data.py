@@ -14,6 +14,7 @@ TABLES = (
     "fct_linehaul_trips",
     "fct_billing_details",
     "fct_billing",
+    "fct_bill_followups",
     "fct_local_runs",
     "fct_local_run_lines",
     "dim_branch",

@@ -4,7 +4,17 @@ import pytest
 
 from freight_data import data_dir, duck
 from compare import assert_same
-from haulage.operators import commercial_sql, delivery_sql, history_sql, linehaul_sql, planning_sql, receivables_sql, revenue_sql, runs_sql
+from haulage.operators import (
+    accounts_sql,
+    commercial_sql,
+    delivery_sql,
+    history_sql,
+    linehaul_sql,
+    planning_sql,
+    receivables_sql,
+    revenue_sql,
+    runs_sql,
+)
 from haulage.plans import jobs
 
 CASES = [
@@ -47,6 +57,9 @@ CASES = [
     ("branch_pair_linehaul_summary", linehaul_sql.BRANCH_PAIR_LINEHAUL_SUMMARY),
     ("vehicle_load_factor_monthly", linehaul_sql.VEHICLE_LOAD_FACTOR_MONTHLY),
     ("manifest_weight_variance", linehaul_sql.MANIFEST_WEIGHT_VARIANCE),
+    ("customer_account_statements", accounts_sql.CUSTOMER_ACCOUNT_STATEMENTS),
+    ("followup_call_outcomes", accounts_sql.FOLLOWUP_CALL_OUTCOMES),
+    ("revenue_cube", commercial_sql.REVENUE_CUBE),
 ]
 
 
