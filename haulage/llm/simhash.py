@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulage.functions.joins import join_crowded
 from haulage.llm.scratch import ROW, numbered, one_of_each, stored
 from haulage.llm.words import per_document
 from haulage.operators.graphs import component_labels
@@ -176,16 +177,15 @@ def near_duplicates(docs: DataFrame, width: int = 3, budget: int = 2) -> DataFra
     empty table gives an empty result.
     """
     marks = stored(per_document(docs, "fp long", lambda text: (fingerprint(text, width),), "doc_id"))
-    prints = marks.groupBy("fp").agg(F.min("doc_id").alias("first"))
+    prints = marks.groupBy("fp").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
     edges = stored(fingerprint_links(prints.select("fp"), budget))
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"))
     linked = component_labels(ends, edges).select(F.col("node").alias("fp"), "label")
-    members = prints.join(linked, "fp")
+    members = prints.drop("copies").join(linked, "fp")
     least = members.groupBy("label").agg(F.min("first").alias("least"))
     named = members.join(least, "label").select("fp", "least")
-    # Stored, so that the join below can split a fingerprint that many documents share.
-    groups = stored(prints.join(named, "fp", "left").select("fp", F.coalesce("least", "first").alias("component_id")))
-    return marks.join(groups, "fp").select(
+    groups = stored(prints.join(named, "fp", "left").select("fp", "copies", F.coalesce("least", "first").alias("component_id")))
+    return join_crowded(marks, groups, "fp", "copies", marks.count()).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
