@@ -25,8 +25,8 @@ COUNTED, WEIGHING, SCORED = 0, 1, 2
 END = b"\n"  # no word has white space
 #: Keys of single words are even, those of word pairs and of the start of a text odd.
 START = np.uint64(1)
-#: Steps of a probability's binary logarithm that the weights are learned from.
-FINE = 16
+#: Steps of a probability's binary logarithm that the weights are learned from, and the least probability told apart.
+FINE, LEAST = 4, 2.0**-40
 #: Frequencies of the word before, by their binary logarithm.
 BUCKETS = 40
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -181,7 +181,7 @@ def score_texts(docs: DataFrame, held_out: Column, weighing: Column) -> DataFram
             return pa.table({name: pa.array([], pa.int64()) for name in names})
         (sums, _), counts, _, _ = gathered(replies)
         bucket, *shares = _shares(*Grams(rows["text"].to_pylist()).totals(counts), *sums)
-        steps = [np.where(p > 0, np.rint(FINE * np.log2(np.maximum(p, 2.0**-60))), -(2**15)).astype(np.int64) for p in shares[:2]]
+        steps = [np.where(p > 0, np.rint(FINE * np.log2(np.maximum(p, LEAST))), -(2**15)).astype(np.int64) for p in shares[:2]]
         cells, times = np.unique(np.stack([bucket.astype(np.int64), *steps]), axis=1, return_counts=True)
         return pa.table(dict(zip(names, [*cells, times])))
 
@@ -189,7 +189,7 @@ def score_texts(docs: DataFrame, held_out: Column, weighing: Column) -> DataFram
         with_answers(blocks.where(F.col("part") == WEIGHING), answers, events, "bucket long, pair long, word long, times long")
         .groupBy("bucket", "pair", "word")
         .agg(F.sum("times").alias("times"))
-        .toPandas()  # bounded by the steps of either share, whatever the corpus
+        .toPandas()  # at most 40 buckets x 162 x 162 steps, whatever the corpus
         .sort_values(["bucket", "pair", "word"])
     )
     distinct = answers.select("owner", "answer").dropDuplicates(["owner"]).rdd.map(lambda r: pickle.loads(r[1])[0][0][1]).sum()
