@@ -23,16 +23,26 @@ from pyspark.sql import functions as F
 from haulage.plans.workspace import shared_root
 
 
+#: Texts of more bytes than this share a block with fewer others.
+USUAL_BYTES = 1 << 13
+
+
 def in_blocks(docs: DataFrame, bits: int = 12) -> DataFrame:
     """Store ``docs`` with a ``block`` column, bucketed by it, in the shared folder.
 
     A block is a run of up to 2^``bits`` rows that one task read, so nothing
-    is shuffled. Stored blocks are the same for every later step and retry.
+    is shuffled. Rows whose ``text`` is up to 2^k times the usual size come
+    in blocks of their own kind with 2^k times fewer rows, so a block has at
+    most 2^``bits`` times the usual size, or a single text. Stored blocks are
+    the same for every later step and retry.
     """
     spark = docs.sparkSession
     name = f"blocks_{uuid.uuid4().hex}"
+    doublings = F.greatest(F.lit(0), F.ceil(F.log2(F.octet_length("text") / USUAL_BYTES)))
+    kind = F.least(F.lit(bits), doublings).cast("int")
+    run = F.call_function("shiftright", F.monotonically_increasing_id(), bits - kind)
     (
-        docs.withColumn("block", F.shiftright(F.monotonically_increasing_id(), bits))
+        docs.withColumn("block", run * 64 + kind)
         .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block")
         .option("path", os.path.join(shared_root(spark), "llm", name))
         .option("compression", "zstd")
@@ -90,3 +100,9 @@ def owner_slices(keys: np.ndarray, owners: int, bits: int = 64) -> list[slice]:
     starts = np.array([(i << bits) // owners for i in range(owners)], dtype=np.uint64)
     cuts = [*np.searchsorted(keys, starts).tolist(), len(keys)]
     return [slice(a, b) for a, b in zip(cuts, cuts[1:])]
+
+
+def owner_parts(keys: np.ndarray, bits: int) -> dict[int, slice]:
+    """The slices of sorted 64-bit ``keys`` by owner, the leading ``bits`` of a key; only owners that get any."""
+    owners, starts = np.unique(keys >> np.uint64(63 - bits) >> np.uint64(1), return_index=True)
+    return {owner: slice(a, b) for owner, a, b in zip(owners.tolist(), starts, [*starts[1:], len(keys)])}

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulage.llm.exchange import ask_owners, in_blocks, owner_slices, with_answers
+from haulage.llm.exchange import ask_owners, in_blocks, owner_parts, with_answers
 from haulage.llm.scratch import stored
 
 #: What a document is for: its counts make the model, or its counts weigh it, or it is only scored.
@@ -88,7 +88,10 @@ def _tables(rows: pa.Table) -> list[tuple[pa.Table, np.ndarray]]:
 
 
 def _count(messages: list[bytes]) -> list[bytes]:
-    """Corpus totals for the keys of each message, without and with the weighing documents."""
+    """Corpus totals for the keys of each message, without and with the weighing documents.
+
+    Each answer starts with four numbers for ``_sizes``, which are the same for all.
+    """
     letters = [[(np.cumsum(_unpack(k, np.uint64), dtype=np.uint64), _unpack(c)) for k, c in pickle.loads(m)] for m in messages]
     keys = np.concatenate([k for letter in letters for k, _ in letter])
     order = np.argsort(keys, kind="stable")
@@ -101,15 +104,22 @@ def _count(messages: list[bytes]) -> list[bytes]:
         counts = [np.zeros_like(c) if deleted and not k else c for letter in letters for k, (_, c) in enumerate(letter)]
         totals.append(np.bincount(place, np.concatenate(counts), int(new.sum())).astype(np.int64))
     single = (ranked[new] & np.uint64(1)) == 0
-    sums = [(int(t[single].sum()), int((t[single] > 0).sum())) for t in totals]
+    sums = np.array([(t[single].sum(), (t[single] > 0).sum()) for t in totals], ">i8").tobytes()
     answers, at = [], 0
     for letter in letters:
         weighing, others = (place[a:b] for a, b in ((at, at + len(letter[0][0])), (at + len(letter[0][0]), at + sum(len(k) for k, _ in letter))))
         at += len(weighing) + len(others)
-        answers.append(pickle.dumps((sums, _pack(totals[0][weighing]), _pack(totals[1][weighing]), _pack(totals[1][others]))))
+        answers.append(sums + pickle.dumps((_pack(totals[0][weighing]), _pack(totals[1][weighing]), _pack(totals[1][others]))))
     return answers
 
 
+def _sizes(answers: DataFrame) -> list[int]:
+    """Training tokens and distinct words, first without and then with the weighing documents."""
+    numbers = [F.conv(F.hex(F.substring("answer", start, 8)), 16, 10).cast("long") for start in (1, 9, 17, 25)]
+    by_owner = answers.select("owner", *(n.alias(f"n{i}") for i, n in enumerate(numbers))).distinct()
+    return [n or 0 for n in by_owner.agg(*(F.sum(f"n{i}") for i in range(4))).first()]
+
+
 def _shares(word, before, pair, tokens: int, distinct: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The bucket of the word before, and the three shares that are mixed."""
     bucket = np.minimum(np.frexp(before.astype(float))[1], BUCKETS - 1)
@@ -156,31 +166,30 @@ def score_texts(docs: DataFrame, held_out: Column, weighing: Column) -> DataFram
     part = F.when(held_out, SCORED).when(weighing, WEIGHING).otherwise(COUNTED)
     text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
     blocks = in_blocks(docs.select("doc_id", text, part.alias("part")), bits=11)
-    owners = 1 + docs.count() // 4096
+    bits = (docs.count() // 4096).bit_length()
 
     def question(rows: pa.Table):
         grams = []
         for table, parts in _tables(rows):
             found = Grams(table["text"].to_pylist())
-            grams.append((found.keys, found.counts(parts != SCORED), owner_slices(found.keys, owners)))
-        for owner in range(owners):
-            yield owner, pickle.dumps(
-                [(_pack(np.diff(k[s[owner]], prepend=np.uint64(0))), _pack(c[s[owner]])) for k, c, s in grams]
-            )
+            grams.append((found.keys, found.counts(parts != SCORED), owner_parts(found.keys, bits)))
+        for owner in sorted(set().union(*(slices for _, _, slices in grams))):
+            own = [(k[s.get(owner, slice(0))], c[s.get(owner, slice(0))]) for k, c, s in grams]
+            yield owner, pickle.dumps([(_pack(np.diff(k, prepend=np.uint64(0))), _pack(c)) for k, c in own])
 
     answers = stored(ask_owners(blocks, question, _count))
+    *before_weighing, tokens, types = _sizes(answers)
 
     def gathered(replies: dict[int, bytes]):
-        letters = [pickle.loads(replies[owner]) for owner in range(owners)]
-        sums = np.array([x[0] for x in letters]).sum(0).tolist()
-        return sums, *(np.concatenate([_unpack(x[k]) for x in letters]) for k in (1, 2, 3))
+        letters = [pickle.loads(replies[owner][32:]) for owner in sorted(replies)]
+        return [np.concatenate([_unpack(x[k]) for x in letters]) for k in range(3)]
 
     def events(rows: pa.Table, replies: dict[int, bytes]) -> pa.Table:
         names = ("bucket", "pair", "word", "times")
         if not len(rows) or not replies:
             return pa.table({name: pa.array([], pa.int64()) for name in names})
-        (sums, _), counts, _, _ = gathered(replies)
-        bucket, *shares = _shares(*Grams(rows["text"].to_pylist()).totals(counts), *sums)
+        counts, _, _ = gathered(replies)
+        bucket, *shares = _shares(*Grams(rows["text"].to_pylist()).totals(counts), *before_weighing)
         steps = [np.where(p > 0, np.rint(FINE * np.log2(np.maximum(p, LEAST))), -(2**15)).astype(np.int64) for p in shares[:2]]
         cells, times = np.unique(np.stack([bucket.astype(np.int64), *steps]), axis=1, return_counts=True)
         return pa.table(dict(zip(names, [*cells, times])))
@@ -192,13 +201,12 @@ def score_texts(docs: DataFrame, held_out: Column, weighing: Column) -> DataFram
         .toPandas()  # at most 40 buckets x 162 x 162 steps, whatever the corpus
         .sort_values(["bucket", "pair", "word"])
     )
-    distinct = answers.select("owner", "answer").dropDuplicates(["owner"]).rdd.map(lambda r: pickle.loads(r[1])[0][0][1]).sum()
     shares = [np.where(happened[x] > -(2**15), 2.0 ** (happened[x] / FINE), 0) for x in ("pair", "word")]
-    uniform = np.full(len(happened), 1 / (distinct + 1))
+    uniform = np.full(len(happened), 1 / (before_weighing[1] + 1))
     weights = learn_weights(happened["bucket"].to_numpy(), np.stack([*shares, uniform], 1), happened["times"].to_numpy(float))
 
     def score(rows: pa.Table, replies: dict[int, bytes]) -> pa.Table:
-        (_, (tokens, types)), _, weighed, others = gathered(replies)
+        _, weighed, others = gathered(replies)
         found = []
         for (table, parts), counts in zip(_tables(rows), (weighed, others)):
             if not len(table):

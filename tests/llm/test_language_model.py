@@ -26,6 +26,44 @@ def test_counts_and_base_match_a_plain_model(spark):
         assert -math.inf < row.score < 0
 
 
+def test_scores_match_a_plain_model(spark):
+    """The same model from dictionaries, with mixture weights learned token by token."""
+    tokens = [["^", *(t or "").encode().lower().split(), b"\n"] for t in texts()]
+
+    def counted(ids):
+        words = Counter(w for i in ids for w in tokens[i][1:])
+        pairs = Counter(p for i in ids for p in zip(tokens[i], tokens[i][1:]))
+        return {**words, "^": len(ids)}, pairs, sum(words.values()), len(words)
+
+    def shares(i, words, pairs, total, distinct):
+        for a, b in zip(tokens[i], tokens[i][1:]):
+            before = words.get(a, 0)
+            yield before.bit_length(), (pairs.get((a, b), 0) / max(before, 1), words.get(b, 0) / total, 1 / (distinct + 1))
+
+    training = [i for i in range(len(tokens)) if i % 5 != 1]
+    model = counted([i for i in training if i % 7])
+    seen = {}
+    for i in training:
+        if i % 7 == 0:
+            for bucket, share in shares(i, *model):
+                seen.setdefault(bucket, []).append(share)
+
+    def likeliest(events):
+        weights = [1 / 3] * 3
+        for _ in range(200):
+            parts = [[w * p for w, p in zip(weights, event)] for event in events]
+            weights = [sum(part[k] / sum(part) for part in parts) / len(parts) for k in range(3)]
+        return weights
+
+    general = likeliest([event for events in seen.values() for event in events])
+    weights = {bucket: likeliest(events) for bucket, events in seen.items()}
+    model = counted(training)
+    found = {r.doc_id: r.score for r in scored(documents(spark)).collect()}
+    for i in range(len(tokens)):
+        mixed = [sum(w * p for w, p in zip(weights.get(b, general), share)) for b, share in shares(i, *model)]
+        assert math.isclose(found[i], sum(map(math.log10, mixed)), rel_tol=0.02), i
+
+
 def test_word_order_is_learned(spark):
     rng = np.random.default_rng(4)
     some = []
