@@ -12,8 +12,8 @@ from haulage.functions import month_start, zero_if_null
 from haulage.operators.billing import BILL_KEYS
 from haulage.operators.quality import seconds_of_day
 from haulage.operators.runs import run_type
-from haulage.operators.shipments import active_shipments
-from haulage.operators.sla import sla_rule
+from haulage.operators.shipments import active_shipments, lane_shipments
+from haulage.operators.sla import latest_attempt, sla_rule, with_sla
 
 #: Events of a docket, in the order that settles equal times.
 EVENTS = ("BOOKED", "PICKED UP", "DEPARTED", "FAILED ATTEMPT", "DELIVERED", "BILLED", "PAID")
@@ -114,3 +114,39 @@ def month_end_sla_history(tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
     months = booked.sparkSession.range(1).select(F.explode(F.sequence(first, last, monthly)).alias("month"))
     return months.join(counts, "month", "left").na.fill(0)
+
+
+def late_delivery_causes(tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per lane and part of the journey: the hours that late shipments lost there.
+
+    A part lies between two neighbouring events of a docket up to its
+    delivery. What it usually takes is the median over the lane's shipments
+    that came in time, or nothing if none of them has it; only time beyond
+    that is lost.
+    """
+    bookings = with_sla(lane_shipments(tables, rules), latest_attempt(tables.fct_delivery_run_sheet), rules=rules)
+    delivered = bookings.where(F.col("delivery_date").isNotNull() & F.col("sla_status").isin("On-Time", "SLA Breach"))
+    delivered = delivered.select("id", "shipment_no", "lane_name", "delivery_date", (F.col("sla_status") == "SLA Breach").alias("late"))
+
+    docket = Window.partitionBy("shipment_no").orderBy("step")
+    before = F.lag(F.struct("event", "event_time")).over(docket)
+    events = shipment_event_timeline(tables).where(~F.col("event").isin("BILLED", "PAID")).withColumn("before", before)
+    parts = events.where(F.col("before").isNotNull()).select(
+        "shipment_no",
+        "event_time",
+        F.concat_ws(" > ", "before.event", "event").alias("span"),
+        hours_between(F.col("event_time"), F.col("before.event_time")).alias("hours"),
+    )
+    travelled = parts.join(delivered, "shipment_no").where(F.col("event_time") <= F.col("delivery_date"))
+    usual = travelled.where(~F.col("late")).groupBy("lane_name", "span").agg(F.median("hours").alias("usual_hours"))
+    return (
+        travelled.where("late")
+        .join(usual, ["lane_name", "span"], "left")
+        .withColumn("usual_hours", F.coalesce("usual_hours", F.lit(0.0)))
+        .groupBy("lane_name", "span")
+        .agg(
+            F.count_distinct("id").alias("late_shipments"),
+            F.first("usual_hours").alias("usual_hours"),
+            F.sum(F.greatest(F.col("hours") - F.col("usual_hours"), F.lit(0.0))).alias("lost_hours"),
+        )
+    )

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the event timeline and the month-end history."""
 
-from haulage.operators.report_sql import ACTIVE
+from haulage.operators.report_sql import ACTIVE, AS_OF, BASE_SHIPMENTS, SHIPMENT_SLA
 
 SHIPMENT_EVENT_TIMELINE = """
 WITH t AS (SELECT *, trim(delivery_time, ' ') AS clock FROM fct_delivery_run_sheet WHERE delivered = 0),
@@ -47,3 +47,34 @@ SELECT c.month, count(k.month) AS workload,
        count(*) FILTER (WHERE k.month IS NOT NULL AND d IS NULL AND NOT (coalesce(attempt > edd, false) OR coalesce(k.clock > edd, false))) AS open_in_time
 FROM c LEFT JOIN k ON k.month = c.month GROUP BY c.month
 """
+
+LATE_DELIVERY_CAUSES = f"""
+WITH s AS (SELECT b.lane_name, l.shipment_id, l.shipment_no, l.delivery_date, l.sla_status
+           FROM ({BASE_SHIPMENTS}) b JOIN ({SHIPMENT_SLA}) l ON l.shipment_id = b.shipment_id WHERE l.delivery_date IS NOT NULL),
+e AS (SELECT s.*, t.step, t.event, t.event_time FROM s JOIN ({SHIPMENT_EVENT_TIMELINE}) t ON t.shipment_no = s.shipment_no
+      WHERE t.event NOT IN ('BILLED', 'PAID') AND t.event_time <= s.delivery_date),
+p AS (SELECT lane_name, shipment_id, sla_status, lag(event) OVER w || ' > ' || event AS span,
+             date_diff('microsecond', lag(event_time) OVER w, event_time) / 3600000000 AS hours
+      FROM e WINDOW w AS (PARTITION BY shipment_id ORDER BY step)),
+u AS (SELECT lane_name, span, median(hours) AS usual FROM p WHERE sla_status = 'On-Time' AND span IS NOT NULL GROUP BY ALL)
+SELECT p.lane_name, p.span, count(DISTINCT shipment_id) AS late_shipments, coalesce(any_value(usual), 0) AS usual_hours,
+       sum(greatest(hours - coalesce(usual, 0), 0)) AS lost_hours
+FROM p LEFT JOIN u ON u.lane_name = p.lane_name AND u.span = p.span
+WHERE sla_status = 'SLA Breach' AND p.span IS NOT NULL GROUP BY p.lane_name, p.span
+"""
+
+DEADLINE_ALERTS = f"""
+WITH s AS (SELECT * FROM fct_shipment WHERE {ACTIVE} AND est_dl_date IS NOT NULL),
+a AS (SELECT DISTINCT detail_id, shipment_no, updated_on, delivery_date, delivery_time, undly_reason_id FROM fct_delivery_run_sheet),
+k AS (SELECT s.id, a.undly_reason_id AS reason FROM s JOIN a ON a.shipment_no = s.shipment_no AND a.updated_on <= s.est_dl_date
+      QUALIFY row_number() OVER (PARTITION BY s.id ORDER BY a.delivery_date DESC NULLS LAST, a.delivery_time DESC NULLS LAST,
+                                 a.detail_id DESC) = 1),
+d AS (SELECT s.id, s.shipment_no, s.delivery_date,
+             s.est_dl_date + to_days(CASE WHEN k.reason IN (13, 14, 23) THEN 1 ELSE 0 END) AS deadline
+      FROM s LEFT JOIN k ON k.id = s.id)
+SELECT d.id AS shipment_id, d.shipment_no, d.deadline, count(DISTINCT a.detail_id) AS attempts_before, d.delivery_date,
+       date_diff('microsecond', d.deadline, d.delivery_date) / 3600000000 AS hours_late
+FROM d LEFT JOIN a ON a.shipment_no = d.shipment_no AND a.updated_on <= d.deadline
+WHERE d.deadline < {AS_OF} AND (d.delivery_date IS NULL OR d.delivery_date > d.deadline)
+GROUP BY d.id, d.shipment_no, d.deadline, d.delivery_date
+"""

@@ -84,6 +84,35 @@ def lane_transit_forecast(tables, cutoff: str = "2024-10-07 00:00:00", weeks: in
     return lanes.select("lane_name", F.explode(mondays).alias("week"), expected.alias("predicted_transit_days"))
 
 
+def lane_load_forecast(
+    tables, cutoff: str = "2024-10-07 00:00:00", weeks: int = 12, history: int = 26, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Weight that each lane will book in each of the weeks from ``cutoff`` on, a Monday, and a safe upper value.
+
+    Both come from the lane's last ``history`` weeks before the cutoff, or
+    from those since its first booking: their mean, and the load that one
+    week in ten went beyond. Weeks without bookings count as 0.
+    """
+    booked = lane_shipments(tables, rules).where(F.col("shipment_date") < as_of_literal(cutoff))
+    weeks_ago = F.floor((calendar_days(as_of_literal(cutoff), "shipment_date") - 1) / 7)
+    kg = F.greatest(F.sum(zero_if_null("actual_weight")).cast("double"), F.lit(0.0))
+    weekly = booked.groupBy("lane_name", weeks_ago.alias("weeks_ago")).agg(kg.alias("kg"))
+    lanes = weekly.groupBy("lane_name").agg(
+        F.least(F.lit(history), F.max("weeks_ago") + 1).cast("int").alias("n"),
+        F.collect_list(F.when(F.col("weeks_ago") < history, F.col("kg"))).alias("busy"),  # at most ``history`` weeks
+    )
+    loads = F.sort_array(F.concat("busy", F.array_repeat(F.lit(0.0), F.col("n") - F.size("busy"))))
+    start = dt.date.fromisoformat(cutoff[:10])
+    mondays = F.array(*(F.lit(start + dt.timedelta(weeks=k)) for k in range(weeks)))
+    expected = F.aggregate("loads", F.lit(0.0), lambda total, load: total + load) / F.col("n")
+    tenth = F.least(F.col("n"), F.ceil(0.9 * (F.col("n") + 1))).cast("int")
+    return (
+        lanes.select("lane_name", "n", loads.alias("loads"))
+        .select("lane_name", expected.alias("expected_kg"), F.element_at("loads", tenth).alias("high"))
+        .select("lane_name", F.explode(mondays).alias("week"), "expected_kg", F.greatest("high", "expected_kg").alias("high_kg"))
+    )
+
+
 def cash_collection_forecast(bills: DataFrame, cutoff: str = "2024-10-07 00:00:00", weeks: int = 12) -> DataFrame:
     """Money that the bills open at ``cutoff`` will bring in during each week from then on.
 

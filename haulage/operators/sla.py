@@ -114,3 +114,29 @@ def shipment_sla(active: DataFrame, run_sheet: DataFrame, as_of=None, rules=DEFA
         "sla_status",
         "actual_transit_days",
     )
+
+
+def deadlines_as_known(bookings: DataFrame, attempts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per booking: the deadline by what was known when it fell due, and the attempts made until then.
+
+    An excuse extends the deadline only if it was keyed in by the promised
+    date. ``bookings`` has shipment_id, shipment_no, est_dl_date and
+    delivery_date; ``attempts`` has one row per detail_id.
+    """
+    attempted = F.col("delivery_date").alias("day"), F.col("delivery_time").alias("clock")
+    keyed = attempts.select("shipment_no", "detail_id", "updated_on", "undly_reason_id", *attempted)
+    promised = F.col("est_dl_date")
+    extended = F.timestamp_add("DAY", F.lit(rules.extension_days), promised)
+    last = F.max(F.when(F.col("updated_on") <= promised, F.struct("day", "clock", "detail_id", "undly_reason_id")))
+    booking = ("shipment_id", "shipment_no", "est_dl_date", "delivery_date")
+    known = bookings.join(keyed, "shipment_no", "left").groupBy(*booking).agg(
+        last.alias("last"),
+        F.count_if(F.col("updated_on") <= promised).alias("by_promised"),
+        F.count_if(F.col("updated_on") <= extended).alias("by_extended"),
+    )
+    excused = F.coalesce(F.col("last.undly_reason_id").isin(*rules.excused_reasons), F.lit(False))
+    return known.select(
+        *booking,
+        F.when(excused, extended).otherwise(promised).alias("deadline"),
+        F.when(excused, F.col("by_extended")).otherwise(F.col("by_promised")).alias("attempts_before"),
+    )

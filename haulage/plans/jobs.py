@@ -355,6 +355,10 @@ def month_end_sla_history(spark: SparkSession, root: str) -> DataFrame:
     return history.month_end_sla_history(_tables(spark, root))
 
 
+def late_delivery_causes(spark: SparkSession, root: str) -> DataFrame:
+    return history.late_delivery_causes(_tables(spark, root))
+
+
 # ---- planning ----------------------------------------------------------------
 
 
@@ -371,6 +375,10 @@ def lane_transit_forecast(spark: SparkSession, root: str, cutoff: str = "2024-10
     return planning.lane_transit_forecast(_tables(spark, root), cutoff)
 
 
+def lane_load_forecast(spark: SparkSession, root: str, cutoff: str = "2024-10-07 00:00:00") -> DataFrame:
+    return planning.lane_load_forecast(_tables(spark, root), cutoff)
+
+
 def cash_collection_forecast(spark: SparkSession, root: str, cutoff: str = "2024-10-07 00:00:00") -> DataFrame:
     return planning.cash_collection_forecast(_tables(spark, root).fct_billing, cutoff)
 
@@ -506,6 +514,10 @@ def sla_status_stream(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
     return streams.sla_status_stream(spark, root, as_of)
 
 
+def deadline_alert_stream(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return streams.deadline_alert_stream(spark, root, as_of)
+
+
 def linehaul_cost_stream(spark: SparkSession, root: str) -> DataFrame:
     return streams.linehaul_cost_stream(spark, root)
 

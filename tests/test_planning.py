@@ -1,6 +1,9 @@
-"""The transit forecast is judged on the weeks after its cutoff."""
+"""Forecasts are judged on the weeks after their cutoff."""
 
 import datetime as dt
+from collections import Counter
+
+import pytest
 
 from freight_data import data_dir
 
@@ -29,6 +32,22 @@ def test_forecast_beats_the_overall_mean_on_later_weeks(spark):
     assert weeks and sum(errors[0]) <= 1.1 * sum(errors[1])
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_load_forecast_beats_the_last_week_and_seldom_falls_short(spark, folder):
+    root = data_dir(folder)
+    found = jobs.lane_load_forecast(spark, root).collect()
+    actual = Counter()
+    for r in shipments.lane_shipments(Tables(spark, root)).select("lane_name", "shipment_date", "actual_weight").collect():
+        day = r.shipment_date.date()
+        actual[r.lane_name, day - dt.timedelta(days=day.weekday())] += float(r.actual_weight or 0)
+    last = dt.date(2024, 9, 30)
+    assert {r.week for r in found} == {last + dt.timedelta(weeks=k) for k in range(1, 13)}
+    errors = [sum((guess(r) - actual[r.lane_name, r.week]) ** 2 for r in found) for guess in (lambda r: r.expected_kg, lambda r: actual[r.lane_name, last])]
+    assert errors[0] <= 0.85 * errors[1]
+    assert 0.80 <= sum(actual[r.lane_name, r.week] <= r.high_kg for r in found) / len(found) <= 0.97
+    assert all(0 <= r.expected_kg <= r.high_kg for r in found)
+
+
 def test_cash_forecast_beats_an_even_spread(spark):
     root = data_dir("sf0.1")
     rows = jobs.cash_collection_forecast(spark, root).orderBy("week").collect()

@@ -10,7 +10,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from freight_data import data_dir
+from compare import assert_same
+from freight_data import data_dir, duck
+from haulage.operators import history_sql
 from haulage.plans import jobs
 from haulage.sources import SCHEMAS
 
@@ -88,6 +90,18 @@ def test_customer_outstanding_counts_each_bill_once(spark):
     assert got == want
 
 
+def test_alerts_are_corrected_by_late_rows(spark):
+    """The alerts after two arrivals and a restart equal those of one statement over everything that arrived."""
+    src, (first, second) = _source(spark, "fct_delivery_run_sheet", ["fct_shipment"])
+    _write_part(spark, src, "fct_delivery_run_sheet", first, 1)
+    early = _rows(jobs.deadline_alert_stream(spark, src))
+    _write_part(spark, src, "fct_delivery_run_sheet", second, 2)
+    found = jobs.deadline_alert_stream(spark, src)
+    assert_same(found, duck("odd"), history_sql.DEADLINE_ALERTS)
+    assert early != _rows(found)
+    assert _rows(jobs.deadline_alert_stream(spark, src)) == _rows(found)
+
+
 @pytest.mark.parametrize("stream,table,fixed", [c[:3] for c in CASES] + [("customer_outstanding_stream", "fct_billing", [])])
 def test_an_empty_source_gives_an_empty_table(spark, stream, table, fixed):
     src, (first, second) = _source(spark, table, fixed)

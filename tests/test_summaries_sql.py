@@ -60,6 +60,8 @@ CASES = [
     ("customer_account_statements", accounts_sql.CUSTOMER_ACCOUNT_STATEMENTS),
     ("followup_call_outcomes", accounts_sql.FOLLOWUP_CALL_OUTCOMES),
     ("revenue_cube", commercial_sql.REVENUE_CUBE),
+    ("late_delivery_causes", history_sql.LATE_DELIVERY_CAUSES),
+    ("deadline_alert_stream", history_sql.DEADLINE_ALERTS),
 ]
 
 
