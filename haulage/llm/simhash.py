@@ -181,9 +181,9 @@ def near_duplicates(docs: DataFrame, width: int = 3, budget: int = 2) -> DataFra
     edges = stored(fingerprint_links(prints.select("fp"), budget))
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"))
     linked = component_labels(ends, edges).select(F.col("node").alias("fp"), "label")
-    members = prints.drop("copies").join(linked, "fp")
-    least = members.groupBy("label").agg(F.min("first").alias("least"))
-    named = members.join(least, "label").select("fp", "least")
+    members = stored(prints.drop("copies").join(linked, "fp"))
+    least = members.groupBy("label").agg(F.min("first").alias("least"), F.count(F.lit(1)).alias("size"))
+    named = join_crowded(members, least, "label", "size", edges.count()).select("fp", "least")
     groups = stored(prints.join(named, "fp", "left").select("fp", "copies", F.coalesce("least", "first").alias("component_id")))
     return join_crowded(marks, groups, "fp", "copies", marks.count()).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
