@@ -155,10 +155,10 @@ def principal_directions(triangle: np.ndarray, most: int) -> tuple[np.ndarray, n
         near = vectors[:, close]
         if close and np.abs(near.T @ z).max() > 8 * EPS:  # values too close to part their vectors: inverse iteration beside the others
             z = np.random.default_rng(k).standard_normal(len(triangle))
-            shifted = b.T @ b - square * (1 + 4 * EPS) * np.eye(len(triangle))
+            shifted = b.T @ b - (square + 256 * EPS * squares[0]) * np.eye(len(triangle))  # off all values by more than rounding
             for _ in range(4):
                 z -= near @ (near.T @ z)
-                z = np.linalg.lstsq(shifted, z / np.linalg.norm(z), rcond=EPS / 16)[0]
+                z = np.linalg.solve(shifted, z / np.linalg.norm(z))
             for _ in range(2):
                 z -= near @ (near.T @ z)
             z /= np.linalg.norm(z)

@@ -33,6 +33,16 @@ def test_directions_are_singular_vectors(matrix):
     assert np.abs(matrix.T @ (matrix @ vectors) - vectors * squares).max() < 1e-12 * known[0] ** 2
 
 
+def test_directions_of_equal_values_are_apart():
+    for seed in range(40):
+        rng = np.random.default_rng(seed)
+        turns = [np.linalg.qr(rng.standard_normal((24, 24)))[0] for _ in range(2)]
+        matrix = turns[0] * np.repeat([5.0, 5.0 + 1e-13, 1.0, 0.1], 6) @ turns[1]
+        squares, vectors = whitening.principal_directions(matrix, len(matrix))
+        assert np.abs(vectors.T @ vectors - np.eye(24)).max() < 1e-11
+        assert np.abs(matrix.T @ (matrix @ vectors) - vectors * squares).max() < 1e-11
+
+
 def table(spark, vectors, parts=7):
     return spark.createDataFrame([(i, v, "x", "y") for i, v in enumerate(vectors)], SCHEMA).repartition(parts)
 
