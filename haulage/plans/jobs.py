@@ -35,6 +35,7 @@ from haulage.operators import (
     runs,
     shipments,
     sla,
+    truck_reuse,
 )
 from haulage.plans.stored_table import StoredTable, TableSet
 from haulage.plans.workspace import source_location
@@ -447,6 +448,11 @@ def trip_utilization(spark: SparkSession, root: str) -> DataFrame:
     return linehaul.trip_utilization(t.fct_linehaul_manifest, t.fct_linehaul_trips, t.dim_vehicle)
 
 
+def truck_reuse_plan(spark: SparkSession, root: str, min_hours: int = 24, max_hours: int = 96) -> DataFrame:
+    t = _tables(spark, root)
+    return truck_reuse.truck_reuse_plan(t.fct_linehaul_trips, t.dim_vehicle, min_hours, max_hours)
+
+
 def shipment_linehaul_legs(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return linehaul.shipment_linehaul_legs(t.fct_linehaul_manifest, t.fct_linehaul_trips)
