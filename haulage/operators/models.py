@@ -4,7 +4,7 @@ the risk that an open bill stays unpaid.
 Models are Spark ML pipelines (string indexing, vector assembly, gradient
 boosted trees), so training and scoring are distributed Spark jobs over
 every row. Features are only what is known when a booking is made (or,
-for bills, when a bill is raised); outcomes never leak into them.
+for bills, on the day they are looked at); outcomes never leak into them.
 
 Training rows are cached while the trees are grown, since each boosting
 round passes over them; scoring is a plain map over the rows to score.
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from haulage.config import DEFAULT_AS_OF, DEFAULT_RULES, Rules
 from haulage.functions import as_of_literal, calendar_days, zero_if_null
-from haulage.operators.billing import parsed_bills
+from haulage.operators.billing import BILL_KEYS, parsed_bills
 from haulage.operators.dimensions import Lookups
 from haulage.operators.shipments import active_shipments, with_geography, with_pincode_keys
 from haulage.operators.sla import latest_attempt, with_sla
@@ -32,6 +32,8 @@ from haulage.operators.sla import latest_attempt, with_sla
 TRAINING_CUTOFF = "2024-10-01 00:00:00"
 # Days after which an unpaid bill counts as overdue for collections.
 PAYMENT_HORIZON_DAYS = 30
+# Past bills are looked at again every so many days of their age.
+SNAPSHOT_DAYS = 3
 SEED = 7
 MISSING = -1.0
 
@@ -172,58 +174,111 @@ def sla_breach_risk_model(
 def bill_features(bills: DataFrame, details: DataFrame, customers: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One row per bill with what is known when it is raised, and its payment outcome.
 
-    stayed_unpaid is 1 for a bill still open past the horizon or closed
-    after it, 0 for one closed within it, and NULL for bills younger than
-    the horizon at ``as_of`` (those paid early would bias the outcome) and
-    for bills closed on an unrecorded date.
+    ``is_open`` and ``stayed_unpaid`` are as known on the day of ``as_of``: a
+    bill closed on a later day counts as open. stayed_unpaid is 1 for a bill still open past the
+    horizon or closed after it, 0 for one closed within it, and NULL for bills
+    younger than the horizon (those paid early would bias the outcome) and for
+    bills closed on an unrecorded date.
     """
     clock = as_of_literal(as_of)
     b = parsed_bills(bills)
-    lines = details.groupBy("fyear", "bill_id").agg(
+    lines = details.groupBy(*BILL_KEYS).agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("shipment_no").alias("dockets")
     )
     age = calendar_days(clock, "bill_date")
     days_to_close = calendar_days("closing_date", "bill_date")
-    open_now = F.coalesce(F.col("balance_collectable"), F.lit(1)) > 0
+    closes_later = F.coalesce(F.to_date("closing_date") > F.to_date(clock), F.lit(False))
+    open_now = (F.coalesce(F.col("balance_collectable"), F.lit(1)) > 0) | closes_later
     outcome = F.when(
         age > PAYMENT_HORIZON_DAYS,
         F.when(~open_now, (days_to_close > PAYMENT_HORIZON_DAYS).cast("double")).otherwise(1.0),
     )
     return (
-        b.join(lines, ["fyear", "bill_id"], "left")
+        b.join(lines, BILL_KEYS, "left")
         .join(customers.select("customer_id", "credit_days"), "customer_id", "left")
         .withColumns(
             {
                 "age_days": age,
                 "is_open": open_now,
                 "stayed_unpaid": outcome,
-                "bill_dow": F.dayofweek("bill_date"),
-                "bill_month": F.month("bill_date"),
+                "days_to_close": F.when(~open_now, days_to_close),
             }
         )
     )
 
 
-_BILL_FEATURES = ("grand_total", "lines", "dockets", "credit_days", "bill_dow", "bill_month")
+def with_calls(states: DataFrame, calls: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """``states`` of bills with the collection calls made up to each state.
+
+    A state is a bill at ``age_days`` after its date. Adds the number of calls,
+    the last reply, and the days since that call and until the date promised in
+    it (negative once the promise is broken). Calls after ``as_of`` are not
+    known; a bill without a date has no calls that could be placed.
+    """
+    made = calls.where(F.col("contacted_on") < as_of_literal(as_of)).select(
+        *BILL_KEYS,
+        F.struct("contacted_on", "followup_id", F.upper(F.trim("reply")).alias("reply"), "promised_date").alias("call"),
+    )
+    key = [*BILL_KEYS, "age_days"]
+    called = F.date_add(F.to_date("bill_date"), F.col("age_days"))
+    upto = (
+        states.select(*key, called.alias("seen_on"))
+        .join(made, BILL_KEYS)
+        .where(F.to_date("call.contacted_on") <= F.col("seen_on"))
+        .groupBy(*key, "seen_on")
+        .agg(F.count(F.lit(1)).alias("calls"), F.max("call").alias("last"))
+    )
+    return states.join(
+        upto.select(
+            *key,
+            "calls",
+            F.col("last.reply").alias("last_reply"),
+            calendar_days("seen_on", "last.contacted_on").alias("days_since_call"),
+            calendar_days("last.promised_date", "seen_on").alias("days_to_promise"),
+        ),
+        key,
+        "left",
+    ).fillna({"calls": 0, "last_reply": "NONE"})
+
+
+_BILL_FEATURES = (
+    "age_days",
+    "calls",
+    "days_since_call",
+    "days_to_promise",
+    "grand_total",
+    "lines",
+    "dockets",
+    "credit_days",
+)
 
 
 def bill_payment_risk_model(
-    bills: DataFrame, details: DataFrame, customers: DataFrame, as_of=DEFAULT_AS_OF
+    bills: DataFrame, details: DataFrame, customers: DataFrame, calls: DataFrame, as_of=DEFAULT_AS_OF
 ) -> DataFrame:
     """Probability that each open bill stays unpaid past the horizon.
 
-    The model learns from bills whose outcome is known at ``as_of`` and
-    scores the open bills whose outcome is not known yet: those younger
-    than the horizon, where collections can still act.
+    What a bill is worth or who owes it says little about when it is paid; how
+    long it has been open and what the customer said on the phone says more.
+    So the model learns from bills whose outcome is known at ``as_of`` as they
+    stood every few days while they were open, and scores the open bills whose
+    outcome is not known yet: those younger than the horizon, where collections
+    can still act, and those without a date.
     """
-    rows = bill_features(bills, details, customers, as_of).withColumns(
-        {c: _num(c) for c in _BILL_FEATURES}
+    rows = bill_features(bills, details, customers, as_of)
+    ages = F.array(*[F.lit(age) for age in range(0, PAYMENT_HORIZON_DAYS + 1, SNAPSHOT_DAYS)])
+    past = (
+        rows.where(F.col("stayed_unpaid").isNotNull())
+        .withColumn("age_days", F.explode(ages))
+        .where(F.col("days_to_close").isNull() | (F.col("days_to_close") > F.col("age_days")))
+        .withColumnRenamed("stayed_unpaid", "label")
     )
-    train = rows.where(F.col("stayed_unpaid").isNotNull()).withColumnRenamed("stayed_unpaid", "label")
-    gbt = GBTClassifier(labelCol="label", maxIter=30, maxDepth=4, maxBins=64, seed=SEED)
-    model = _fit(train, [*_stages(_BILL_FEATURES, ()), gbt])
-    scored = model.transform(rows.where(F.col("is_open") & F.col("stayed_unpaid").isNull()))
-    return scored.select(
+    numbers = {f"{c}_known": _num(c) for c in _BILL_FEATURES}
+    train = with_calls(past, calls, as_of).select("label", "last_reply", *[x.alias(c) for c, x in numbers.items()])
+    gbt = GBTClassifier(labelCol="label", maxIter=30, maxDepth=4, maxBins=_bins(train, ["last_reply"]), seed=SEED)
+    model = _fit(train, [*_stages(numbers, ["last_reply"]), gbt])
+    young = with_calls(rows.where(F.col("is_open") & F.col("stayed_unpaid").isNull()), calls, as_of)
+    return model.transform(young.withColumns(numbers)).select(
         "fyear",
         "bill_id",
         "bill_number",

@@ -550,4 +550,4 @@ def sla_breach_risk_model(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -
 def bill_payment_risk_model(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = _tables(spark, root)
     customers = dimensions.customer_master(t.dim_customer)
-    return models.bill_payment_risk_model(t.fct_billing, t.fct_billing_details, customers, as_of)
+    return models.bill_payment_risk_model(t.fct_billing, t.fct_billing_details, customers, t.fct_bill_followups, as_of)

@@ -68,6 +68,24 @@ def test_bill_risk_scores_open_bills_younger_than_the_horizon(spark):
     assert all(0.0 <= x <= 1.0 for x in p)
 
 
+def test_bill_risk_ranks_later_bills_better_than_their_age(spark):
+    """Bills open in the middle of November, scored as of then and judged by what was paid until January."""
+    then, root = "2024-11-15 00:00:00", data_dir("sf0.1")
+    scores = jobs.bill_payment_risk_model(spark, root, then).where(F.col("bill_date") < then)
+    paid_after = F.datediff(F.to_date("closing_date"), F.to_date("bill_date"))
+    outcomes = jobs.billing_intake(spark, root).select(
+        "fyear", "bill_id", F.coalesce((paid_after > PAYMENT_HORIZON_DAYS).cast("double"), F.lit(1.0)).alias("label")
+    )
+    judged = scores.join(outcomes, ["fyear", "bill_id"]).withColumn("age", F.col("age_days").cast("double")).cache()
+    assert judged.count() > 500
+
+    def auc(column):
+        return BinaryClassificationEvaluator(rawPredictionCol=column, labelCol="label").evaluate(judged)
+
+    assert auc("unpaid_probability") >= 0.7
+    assert auc("unpaid_probability") > auc("age")
+
+
 def test_trees_take_more_zones_than_they_have_bins_by_default(spark):
     rows = spark.createDataFrame([(f"z{i % 150}", "z", float(i % 7), float(i)) for i in range(600)], "origin_zone string, dest_zone string, x double, label double")
     stages = [*models._stages(["x"], models._ZONE_FEATURES), GBTRegressor(maxIter=1, maxBins=models._bins(rows))]
