@@ -17,10 +17,10 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from haulage.functions.joins import join_crowded
+from haulage.functions.joins import SHARES
 from haulage.plans.workspace import cut_lineage
 
 
@@ -31,35 +31,44 @@ def star_edges(memberships: DataFrame, group_cols: list[str], node: str) -> Data
     return m.join(least, group_cols, "inner").where(F.col("a") != F.col("b")).select("a", "b").distinct()
 
 
-def _large_star(edges: DataFrame, total: int) -> DataFrame:
-    both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
+def _with_least(edges: DataFrame, node: str, least: DataFrame, total: int) -> DataFrame:
+    """``edges`` with the column ``m`` that ``least`` has for their end ``node``.
+
+    ``least`` also has the number of ``links`` of each node. The links of a
+    crowded node get their ``m`` by broadcast and are dealt out by their
+    other end, so one join serves all links and no task gets most of them.
+    """
+    crowded = least.where(F.col("links") > max(total // SHARES, 1)).select(node, F.col("m").alias("known"))
+    dealt = edges.join(F.broadcast(crowded), node, "left").withColumn(
+        "slice", F.when(F.col("known").isNotNull(), F.xxhash64("a", "b")).otherwise(0)
     )
-    low = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"), F.count(F.lit(1)).alias("links"))
-    return (
-        join_crowded(both.where(F.col("v") > F.col("u")), low, "u", "links", 2 * total)
-        .select(F.col("v").alias("a"), F.col("m").alias("b"))
-        .distinct()
+    rest = least.select(node, "m", F.lit(0).cast("bigint").alias("slice"))
+    return dealt.join(rest, [node, "slice"], "left").select("a", "b", F.coalesce("known", "m").alias("m"))
+
+
+def _large_star(edges: DataFrame, total: int) -> DataFrame:
+    """Link the greater neighbours of every node with the least of the node and its neighbours."""
+    ends = F.array(
+        F.struct(F.col("a").alias("b"), F.col("b").alias("v"), F.lit(0).alias("greater")),
+        F.struct(F.col("b"), F.col("b").alias("v"), F.lit(1).alias("greater")),
     )
+    least = edges.select(F.inline(ends)).groupBy("b").agg(F.min("v").alias("m"), F.sum("greater").alias("links"))
+    return _with_least(edges, "b", least, total).select("a", F.col("m").alias("b"))
 
 
 def _small_star(edges: DataFrame, total: int) -> DataFrame:
-    oriented = edges.select(
-        F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")
-    ).distinct()
-    low = oriented.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("links"))
-    spokes = (
-        join_crowded(oriented, low, "u", "links", total)
-        .where(F.col("v") != F.col("m"))
-        .select(F.col("v").alias("a"), F.col("m").alias("b"))
-    )
-    return spokes.unionByName(low.select(F.col("u").alias("a"), F.col("m").alias("b"))).distinct()
+    """Link every node and its smaller neighbours with the least of them."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("links"))
+    spokes = F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))
+    return _with_least(edges, "a", least, total).select(F.inline(spokes)).where(F.col("a") != F.col("b")).distinct()
 
 
-def _state(edges: DataFrame) -> tuple:
-    """The number of edges and a sum of their hashes: equal states mean equal edges."""
+def _kept(edges: DataFrame) -> tuple[DataFrame, tuple]:
+    """Stored edges, with their number and a sum of their hashes: equal figures mean equal edges."""
+    seen = Observation()
     digest = F.xxhash64("a", "b").cast("decimal(20,0)")
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(digest)).first())
+    kept = cut_lineage(edges.observe(seen, F.count(F.lit(1)).alias("edges"), F.sum(digest).alias("digest")))
+    return kept, (seen.get["edges"], seen.get["digest"])
 
 
 def component_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -68,11 +77,12 @@ def component_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     ``nodes`` has one column ``node``; ``edges`` has columns ``a`` and ``b``
     of the same (orderable) type. Nodes without edges label themselves.
     """
-    e = cut_lineage(edges.where(F.col("a") != F.col("b")).distinct())
-    before, now = None, _state(e)
+    oriented = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    e, now = _kept(oriented.where(F.col("a") != F.col("b")).distinct())
+    before = None
     while now != before:
-        e = cut_lineage(_small_star(_large_star(e, now[0]), now[0]))
-        before, now = now, _state(e)
+        before = now
+        e, now = _kept(_small_star(_large_star(e, now[0]), now[0]))
     # Converged edges are stars (member, root) with root the least member.
     roots = e.select(F.col("a").alias("node"), F.col("b").alias("label"))
     return nodes.select("node").distinct().join(roots, "node", "left").select(
