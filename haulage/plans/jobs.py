@@ -23,6 +23,7 @@ from haulage.operators import (
     delivery,
     dimensions,
     exposure,
+    fleet,
     graphs,
     history,
     linehaul,
@@ -453,6 +454,11 @@ def truck_reuse_plan(spark: SparkSession, root: str, min_hours: int = 24, max_ho
     return truck_reuse.truck_reuse_plan(t.fct_linehaul_trips, t.dim_vehicle, min_hours, max_hours)
 
 
+def vehicle_work_spells(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = _tables(spark, root)
+    return fleet.vehicle_work_spells(t.fct_linehaul_trips, t.fct_local_runs, t.dim_vehicle, as_of)
+
+
 def shipment_linehaul_legs(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return linehaul.shipment_linehaul_legs(t.fct_linehaul_manifest, t.fct_linehaul_trips)

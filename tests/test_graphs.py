@@ -6,7 +6,10 @@ from collections import defaultdict, deque
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from freight_data import data_dir
+from haulage.operators.graphs import component_labels
 from haulage.plans import jobs
 
 
@@ -46,6 +49,31 @@ def test_shipment_trip_components(spark, folder):
     assert got == want
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_bill_reconciliation_groups(spark, folder):
+    d = pd.read_parquet(os.path.join(data_dir(folder), "fct_billing_details.parquet"))
+    d["bill"] = list(zip(d.fyear, d.bill_id))
+    want = _components(g.bill.unique() for _, g in d.groupby("shipment_no"))
+    dockets = d.groupby(d.bill.map(lambda b: want[b][0])).shipment_no.nunique()
+    found = jobs.bill_reconciliation_groups(spark, data_dir(folder)).collect()
+    got = {(r.fyear, r.bill_id): (r.group_fyear, r.group_bill_id, r.group_bills, r.group_dockets) for r in found}
+    assert len(found) == len(got)
+    assert got == {bill: (*least, size, dockets[least]) for bill, (least, size) in want.items()}
+
+
+def test_components_of_a_crowded_node_a_chain_and_loops(spark):
+    """A node with most links, a long chain, links of a node with itself, and no links at all."""
+    hub = [(5_000, n) for n in range(4_000, 7_000)]
+    chain = [(n + 1, n) for n in range(300)]
+    links = hub + chain + [(9_000, 9_000)]
+    edges = spark.createDataFrame(links, "a long, b long")
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("node"))
+    got = {r.node: r.label for r in component_labels(nodes, edges).collect()}
+    assert got == {n: least for n, (least, _) in _components(links).items()}
+    loops = component_labels(nodes, edges.where("a = b")).collect()
+    assert all(r.node == r.label for r in loops) and len(loops) == len(got)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_branch_hop_distance(spark, folder):
     t = pd.read_parquet(os.path.join(data_dir(folder), "fct_linehaul_trips.parquet"))

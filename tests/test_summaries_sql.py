@@ -8,6 +8,7 @@ from haulage.operators import (
     accounts_sql,
     commercial_sql,
     delivery_sql,
+    fleet_sql,
     history_sql,
     linehaul_sql,
     planning_sql,
@@ -37,6 +38,7 @@ CASES = [
     ("shipment_duplicates", revenue_sql.SHIPMENT_DUPLICATES),
     ("customer_outstanding_stream", receivables_sql.CUSTOMER_OUTSTANDING),
     ("lane_scorecard", commercial_sql.LANE_SCORECARD),
+    ("vehicle_work_spells", fleet_sql.VEHICLE_WORK_SPELLS),
     ("branch_daily_throughput", planning_sql.BRANCH_DAILY_THROUGHPUT),
     ("customer_payment_behaviour", planning_sql.CUSTOMER_PAYMENT_BEHAVIOUR),
     ("door_to_door_cost", runs_sql.DOOR_TO_DOOR_COST),
