@@ -7,7 +7,9 @@ every row. Features are only what is known when a booking is made (or,
 for bills, on the day they are looked at); outcomes never leak into them.
 
 Training rows are cached while the trees are grown, since each boosting
-round passes over them; scoring is a plain map over the rows to score.
+round passes over them. They are first dealt evenly over as few tasks as
+keep the cluster busy, since every task of every round reports to the
+driver; scoring is a plain map over the rows to score.
 """
 
 from __future__ import annotations
@@ -35,6 +37,10 @@ PAYMENT_HORIZON_DAYS = 30
 # Past bills are looked at again every so many days of their age.
 SNAPSHOT_DAYS = 3
 SEED = 7
+# Most training rows that a task passes over in a boosting round.
+ROWS_PER_TASK = 250_000
+# Fewer rows than this are not worth a task of their own, even if cores are idle.
+WORTH_A_TASK = 10_000
 MISSING = -1.0
 
 _NUMERIC_BOOKING_FEATURES = (
@@ -106,12 +112,28 @@ def _stages(numeric, categorical):
     return [*indexers, assembler]
 
 
+def _dealt(train: DataFrame) -> DataFrame:
+    """Cached rows in even partitions, as many as the rows need and not as the joins before them left.
+
+    Rows are sorted in their partitions, since their order decides which are
+    drawn to find splits.
+    """
+    rows, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, -(-rows // ROWS_PER_TASK), min(cores, rows // WORTH_A_TASK))
+    return train.repartition(parts).sortWithinPartitions(*train.columns)
+
+
 def _fit(train: DataFrame, stages) -> object:
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    # Cached before they are dealt too: else each task of each round would report the metrics of every join again.
+    joined = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return Pipeline(stages=stages).fit(train)
+        dealt = _dealt(joined).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return Pipeline(stages=stages).fit(dealt)
+        finally:
+            dealt.unpersist()
     finally:
-        train.unpersist()
+        joined.unpersist()
 
 
 def _bins(train: DataFrame, categorical=_ZONE_FEATURES) -> int:

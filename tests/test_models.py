@@ -90,3 +90,23 @@ def test_trees_take_more_zones_than_they_have_bins_by_default(spark):
     rows = spark.createDataFrame([(f"z{i % 150}", "z", float(i % 7), float(i)) for i in range(600)], "origin_zone string, dest_zone string, x double, label double")
     stages = [*models._stages(["x"], models._ZONE_FEATURES), GBTRegressor(maxIter=1, maxBins=models._bins(rows))]
     assert models._fit(rows, stages).transform(rows).count() == 600
+
+
+def test_boosting_rounds_take_few_tasks_however_many_parts_the_rows_come_in(spark):
+    parts, tracker = 150, spark.sparkContext.statusTracker()
+    x = F.col("id")
+    rows = spark.range(0, 3000, 1, parts).select((x % 7).cast("double").alias("x"), (x % 5).cast("double").alias("label"))
+
+    def tasks(rounds):
+        group = f"fit with {rounds} rounds"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            models._fit(rows, [*models._stages(["x"], []), GBTRegressor(maxIter=rounds, maxDepth=2)])
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        stages = {s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds}
+        return sum(info.numCompletedTasks for s in stages if (info := tracker.getStageInfo(s)))
+
+    few = tasks(1)
+    assert few > parts
+    assert tasks(4) - few < parts
