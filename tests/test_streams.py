@@ -4,6 +4,8 @@ batch job over everything that arrived."""
 
 import os
 import tempfile
+from collections import Counter
+from pathlib import Path
 
 import pandas as pd
 import pyarrow as pa
@@ -15,6 +17,7 @@ from freight_data import data_dir, duck
 from haulage.operators import history_sql
 from haulage.plans import jobs
 from haulage.sources import SCHEMAS
+from haulage.streaming import streams
 
 
 def _rows(df):
@@ -70,6 +73,36 @@ def test_stream_resumes_and_matches_batch(spark, stream, table, fixed, batch):
     assert _rows(getattr(jobs, stream)(spark, src)) == _rows(want)
 
 
+def _attempts(first_id, days, each):
+    """Made-up attempts: ``each`` a day, their ids counted from ``first_id``, without the columns that outcomes ignore."""
+    ids = range(first_id, first_id + len(days) * each)
+    frame = pd.DataFrame({name: [None] * len(ids) for name in SCHEMAS["fct_delivery_run_sheet"].names})
+    return frame.assign(
+        detail_id=ids,
+        shipment_no=[f"D{i % 7}" for i in ids],
+        delivered=[i % 2 for i in ids],
+        undly_reason_id=[13 if i % 4 == 0 else None for i in ids],
+        delivery_date=[pd.Timestamp(day) if day else None for day in days for _ in range(each)],
+    )
+
+
+def test_daily_outcomes_keep_few_files_a_day(spark):
+    """A day's entries lie together, a crowded day's in several files; entries without a day or that repeat count as before."""
+    src, name = tempfile.mkdtemp(prefix="stream-src-"), "fct_delivery_run_sheet"
+    days = [None, *pd.date_range("2024-03-01", periods=29)]
+    quiet, crowded = _attempts(0, days, 40), _attempts(10_000, ["2024-03-07"], 1500)
+    for part, frame in enumerate([quiet, crowded, quiet.iloc[:500]]):
+        _write_part(spark, src, name, frame, part)
+    got = jobs.daily_delivery_outcomes_stream(spark, src)
+    assert _rows(got) == _rows(jobs.daily_delivery_outcomes(spark, src).select(*got.columns))
+    entries = Path(streams._location(spark, src, "daily_delivery_outcomes", "entries"))
+    files = Counter(file.parent.name for file in entries.rglob("*.parquet"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(files) == len(days)
+    assert files.total() < len(days) + tasks
+    assert files["attempt_day=2024-03-07"] > 1
+
+
 def test_customer_outstanding_counts_each_bill_once(spark):
     src, (first, second) = _source(spark, "fct_billing", [])
     _write_part(spark, src, "fct_billing", first, 1)
