@@ -103,6 +103,16 @@ def test_daily_outcomes_keep_few_files_a_day(spark):
     assert files["attempt_day=2024-03-07"] > 1
 
 
+def test_daily_outcomes_carry_only_what_they_count(spark, monkeypatch):
+    """Other columns of the run sheet are dropped before the entries are shuffled and kept."""
+    src, seen = tempfile.mkdtemp(prefix="stream-src-"), []
+    _write_part(spark, src, "fct_delivery_run_sheet", _attempts(0, ["2024-03-01", None], 5), 0)
+    run = streams.run_until_caught_up
+    monkeypatch.setattr(streams, "run_until_caught_up", lambda stream, *rest, **more: (seen.append(stream), run(stream, *rest, **more)))
+    assert jobs.daily_delivery_outcomes_stream(spark, src).count() == 2
+    assert set(seen[0].columns) == {"detail_id", "shipment_no", "delivered", "undly_reason_id", "attempt_day"}
+
+
 def test_customer_outstanding_counts_each_bill_once(spark):
     src, (first, second) = _source(spark, "fct_billing", [])
     _write_part(spark, src, "fct_billing", first, 1)
