@@ -4,11 +4,13 @@ Only the longest windows are counted: every word with the words that follow
 it in its piece of text, padded where the piece ends. A ROLLUP over the
 window's columns sums them to the counts of all shorter phrases.
 
-A phrase of the wanted frequency has no rarer word and no rarer pair of
-neighbours. Windows are therefore padded from a rare word or pair on, which
-leaves few distinct ones and changes no count that is used. Which words and
-pairs are frequent is counted exactly and sent to the tasks as bit sets of
-bounded size; a wrong positive there only leaves a window longer.
+A phrase of the wanted frequency has no rarer phrase in it. Frequent words,
+pairs and so on up to phrases one word shorter than the window are therefore
+found first, each among those whose parts are frequent. A window is padded
+from where it stops being a frequent phrase, which leaves few distinct ones
+and changes no count that is used. Frequent phrases are counted by 64-bit
+keys and sent to the tasks as bit sets of bounded size; a wrong positive
+there only leaves a window longer.
 """
 
 from __future__ import annotations
@@ -60,7 +62,7 @@ class Words:
 
 
 def _pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """One key for each pair of neighbours."""
+    """One key for each pair of neighbours, words or phrases that overlap."""
     mixed = (left ^ (left >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + right
     return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
@@ -80,6 +82,20 @@ def _among(keys: np.ndarray, bit_set: np.ndarray) -> np.ndarray:
     return found
 
 
+def _candidates(keys: np.ndarray, frequent: list[np.ndarray]) -> list[np.ndarray]:
+    """For phrases of one word, two words and so on, a key at each place where one begins that may be frequent, else 0.
+
+    ``frequent`` has a bit set for each size but the last. A phrase may be
+    frequent if the two in it that are one word shorter are.
+    """
+    found = [keys]
+    for members in frequent:
+        found[-1] = np.where(_among(found[-1], members), found[-1], 0)
+        left, right = found[-1][:-1], found[-1][1:]
+        found.append(np.where((left > 0) & (right > 0), _pairs(left, right), 0))
+    return found
+
+
 def bit_set(keys: DataFrame) -> np.ndarray:
     """A bit set of the only column's 64-bit keys; its size follows their number up to a fixed bound."""
     bits = min(max((keys.count() * BITS_PER_KEY).bit_length(), 10), MOST_BITS)
@@ -139,33 +155,29 @@ def frequent_words(docs: DataFrame, least: int) -> DataFrame:
 
 def phrase_counts(docs: DataFrame, words: DataFrame, longest: int, least: int) -> DataFrame:
     """``phrase`` (the keys of one to ``longest`` words) and ``n`` of all that occur ``least`` times or more."""
-    known = bit_set(words.select("key"))
+    frequent = [bit_set(words.select("key"))]
+    columns = [f"w{k}" for k in range(longest)]
 
-    def neighbours(found: Words) -> dict:
-        keys = np.where(_among(found.keys, known), found.keys, 0)
-        both = (keys[:-1] > 0) & (keys[1:] > 0)
-        pairs, times = np.unique(_pairs(keys[:-1][both], keys[1:][both]), return_counts=True)
-        return {"pair": pa.array(pairs.view(np.int64)), "n": pa.array(times, pa.int64())}
+    def candidates(found: Words) -> dict:
+        keys, times = np.unique(_candidates(found.keys, frequent)[-1], return_counts=True)
+        return {"key": pa.array(keys[keys > 0].view(np.int64)), "n": pa.array(times[keys > 0], pa.int64())}
 
-    pairs = _counted(docs, neighbours, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    joined = bit_set(stored(pairs.where(F.col("n") >= least).select("pair")))
-    columns = [f"w{k}" for k in range(longest)]
+    for _ in range(2, longest):
+        counts = _counted(docs, candidates, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        frequent.append(bit_set(stored(counts.where(F.col("n") >= least).select("key"))))
 
     def windows(found: Words) -> dict:
-        keys = np.where(_among(found.keys, known), found.keys, 0)
-        after = np.append(keys[1:], np.zeros(min(len(keys), 1), np.uint64))
-        after = np.where((keys > 0) & (after > 0) & _among(_pairs(keys, after), joined), after, 0)
-        window = [keys]
-        for k in range(1, longest):  # the word k places on, if the window reaches it
-            lead = np.append(after[k - 1 :], np.zeros(min(len(after), k - 1), np.uint64))
-            window.append(np.where(window[-1] > 0, lead, 0))
-        rows = np.stack(window)[:, keys > 0]
+        rows = np.zeros((longest, len(found.keys)), np.uint64)
+        for k, begins in enumerate(_candidates(found.keys, frequent)[:longest]):  # the word k places on, if the window reaches it
+            rows[k, : len(begins)] = np.where(begins > 0, found.keys[k:], 0)
+        rows = rows[:, rows[0] > 0]
         rows = rows[:, np.lexsort(rows[::-1])]
         new = np.append(True, (rows[:, 1:] != rows[:, :-1]).any(0))[: rows.shape[1]]
         times = np.diff(np.append(np.flatnonzero(new), rows.shape[1]))
         return {**{c: pa.array(row[new].view(np.int64)) for c, row in zip(columns, rows)}, "n": pa.array(times, pa.int64())}
 
-    longest_windows = _counted(docs, windows, ", ".join(f"{c} long" for c in columns) + ", n long")
+    # Equal windows are added up before the ROLLUP makes a row of each for every shorter phrase.
+    longest_windows = _counted(docs, windows, ", ".join(f"{c} long" for c in columns) + ", n long").groupBy(*columns).agg(F.sum("n").alias("n"))
     phrase = F.array_compact(F.array(*columns))  # columns that are rolled up are NULL, padding is 0
     return (
         longest_windows.rollup(*columns)

@@ -65,6 +65,18 @@ def test_rare_words_have_no_influence_on_a_full_bit_set(spark, monkeypatch):
     assert sorted(map(tuple, found)) == plain(rows, 4, 20, 80, 2000) and any(r.phrase == "new york" for r in found)
 
 
+def test_windows_end_where_no_phrase_is_frequent(spark, monkeypatch):
+    """Pairs of these words are frequent and no run of three is: no window has three words."""
+    counted, frames = phrases._counted, []
+    monkeypatch.setattr(phrases, "_counted", lambda *rest: frames.append(counted(*rest)) or frames[-1])
+    rng = random.Random(5)
+    rows = [("en", " ".join(rng.choices("red green blue the of grey new york city hall".split(), k=200))) for _ in range(20)]
+    found = phrases.collocations(spark.createDataFrame(rows, "lang string, text string"), least=20).collect()
+    assert sorted(map(tuple, found)) == plain(rows, 4, 20, 80, 2000) and found
+    assert frames[-1].where("w1 != 0").count() > 0
+    assert frames[-1].where("w2 != 0").count() == 0
+
+
 def test_odd_tables(spark):
     for docs in odd_tables(spark).values():
         rows = [(r.lang, r.text) for r in docs.select("lang", "text").collect()]
