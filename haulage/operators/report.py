@@ -1,10 +1,12 @@
 """The shipment metrics report: one row per active booking.
 
 Plan: one scan of the booking fact, broadcast lookups for every
-dimension (sizes checked), then three left joins on shipment_no against
+dimension (sizes checked), and three left joins on shipment_no against
 per-docket aggregates (latest attempt, linehaul cost, billing). Each of
 those aggregates is hash-partitioned on shipment_no by its own shuffle,
-so the bookings are shuffled once and the three joins share it.
+so the bookings are shuffled once and the three joins share it. For a table
+by booking month they are shuffled once more; places, branches and revenue
+are then added last, so that neither shuffle carries them.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulage.config import DEFAULT_RULES, Rules
-from haulage.functions import zero_if_null
+from haulage.functions import month_start, zero_if_null
 from haulage.operators.allocation import shipment_linehaul_cost
 from haulage.operators.billing import shipment_billing, with_receivables
 from haulage.operators.dimensions import Lookups
@@ -80,33 +82,41 @@ def shipment_metrics(
     end_date=None,
     customer_id=None,
     rules: Rules = DEFAULT_RULES,
+    gather_months: bool = False,
 ) -> DataFrame:
     """The flagship per-shipment report.
 
+    ``gather_months`` brings the rows of a booking month together, as a table
+    partitioned by month needs them; lookups that are broadcast keep them so.
+
     The optional booking window and customer choose rows only. Linehaul
     cost is always split over the whole manifest, so a kept row's values
     equal those of the unfiltered report.
     """
-    lookups = Lookups(tables)
-    s = routed_shipments(tables, rules, lookups)
+    s = active_shipments(tables.fct_shipment, rules)
     cond = shipment_filter(start_date, end_date, customer_id)
     if cond is not None:
         s = s.where(cond)
+    lookups = Lookups(tables)
     cust = lookups.customers.select(
         F.col("customer_id").alias("_cust"), F.col("customer_name")
     )
-    ob = lookups.branches.select(F.col("id").alias("origin_branch_id"), F.col("branch_name").alias("origin_branch"))
-    db = lookups.branches.select(F.col("id").alias("dest_branch_id"), F.col("branch_name").alias("dest_branch"))
     veh = lookups.vehicles.select(
         F.col("id").alias("vehicle_number_id"), "vehicle_no", "loading_capacity_kg"
     )
-    s = (
-        s.join(cust, s.bill_to_id == cust._cust, "left")
-        .join(ob, "origin_branch_id", "left")
-        .join(db, "dest_branch_id", "left")
-        .join(veh, "vehicle_number_id", "left")
-    )
-    s = with_revenue(s, ("revenue_excl_gst", "gst_amount", "revenue_incl_gst", "revenue_per_mt"))
+    s = s.join(cust, s.bill_to_id == cust._cust, "left").join(veh, "vehicle_number_id", "left")
+
+    def with_places_and_revenue(bookings: DataFrame) -> DataFrame:
+        ob = lookups.branches.select(F.col("id").alias("origin_branch_id"), F.col("branch_name").alias("origin_branch"))
+        db = lookups.branches.select(F.col("id").alias("dest_branch_id"), F.col("branch_name").alias("dest_branch"))
+        routed = routed_shipments(tables, rules, lookups, bookings)
+        routed = routed.join(ob, "origin_branch_id", "left").join(db, "dest_branch_id", "left")
+        return with_revenue(routed, ("revenue_excl_gst", "gst_amount", "revenue_incl_gst", "revenue_per_mt"))
+
+    # These columns widen a row most. If months are gathered, they come after the last shuffle; otherwise before the
+    # joins, so that no task holds the lookups and the joins' buffers at once.
+    if not gather_months:
+        s = with_places_and_revenue(s)
     s = with_sla(s, latest_attempt(tables.fct_delivery_run_sheet), as_of, rules)
     cost = shipment_linehaul_cost(tables.fct_linehaul_manifest, tables.fct_linehaul_trips)
     s = s.join(cost.select("shipment_no", "allocated_linehaul_cost"), "shipment_no", "left")
@@ -115,6 +125,10 @@ def shipment_metrics(
     )
     billing = shipment_billing(tables.fct_billing_details, tables.fct_billing)
     s = with_receivables(s, billing, as_of, rules)
+
+    if gather_months:
+        s = s.withColumn("shipment_month", month_start("shipment_date")).hint("rebalance", "shipment_month")
+        s = with_places_and_revenue(s)
     return s.select(
         F.col("id").alias("shipment_id"),
         "shipment_no",

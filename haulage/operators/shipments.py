@@ -86,17 +86,24 @@ def with_branches(shipments: DataFrame, branch_map: DataFrame) -> DataFrame:
     )
 
 
-def lane_shipments(tables, rules: Rules = DEFAULT_RULES, lookups: Lookups | None = None):
-    """Active bookings with geography and ``lane_name`` (no branch lookups)."""
+def lane_shipments(
+    tables, rules: Rules = DEFAULT_RULES, lookups: Lookups | None = None, bookings: DataFrame | None = None
+):
+    """Active bookings with geography and ``lane_name`` (no branch lookups).
+
+    ``bookings`` are active ones to use instead of all; they keep their further columns.
+    """
     lookups = lookups or Lookups(tables)
-    s = with_pincode_keys(active_shipments(tables.fct_shipment, rules))
+    s = with_pincode_keys(active_shipments(tables.fct_shipment, rules) if bookings is None else bookings)
     return with_geography(s, lookups.geography).withColumn("lane_name", lane_name())
 
 
-def routed_shipments(tables, rules: Rules = DEFAULT_RULES, lookups: Lookups | None = None):
-    """Active bookings with geography, lane and resolved branches."""
+def routed_shipments(
+    tables, rules: Rules = DEFAULT_RULES, lookups: Lookups | None = None, bookings: DataFrame | None = None
+):
+    """Active bookings, or the given ones of them, with geography, lane and resolved branches."""
     lookups = lookups or Lookups(tables)
-    return with_branches(lane_shipments(tables, rules, lookups), lookups.branch_map)
+    return with_branches(lane_shipments(tables, rules, lookups, bookings), lookups.branch_map)
 
 
 def shipment_branch_resolution(tables, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -2,10 +2,12 @@
 
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from freight_data import data_dir
 
+from haulage.operators import report
 from haulage.plans import jobs, refresh, stored_table
 from haulage.plans.stored_table import KeyedTable, StoredTable
 from haulage.plans.workspace import source_location, source_tag
@@ -115,6 +117,22 @@ def test_a_second_report_for_one_clock_replaces_the_first(spark):
     assert stored.read().count() == rows
 
 
+def test_a_report_gathers_its_months_before_it_adds_places(spark, monkeypatch):
+    """No shuffle of the bookings carries city or branch names, and the rows equal those of a report that is not stored."""
+    root, clock, written = data_dir("odd"), "2025-01-10 00:00:00", []
+    real = StoredTable.replace_all
+    monkeypatch.setattr(StoredTable, "replace_all", lambda self, df, *a, **b: written.append(df) or real(self, df, *a, **b))
+    stored = jobs.shipment_metrics(spark, root, clock)
+    plain = report.shipment_metrics(refresh.Tables(spark, root), as_of=clock)
+    assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, plain.select(stored.columns).collect()))
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    plan = written[0]._jdf.queryExecution().optimizedPlan().toString()
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
+    to_the_scan = plan[plan.index("RebalancePartitions") :].split("Relation")[0]
+    names = ("origin_city", "dest_city", "origin_branch#", "dest_branch#", "lane_name")
+    assert all(name in plan and name not in to_the_scan for name in names)
+
+
 def test_a_stopped_refresh_continues_with_the_report_it_had_computed(spark, monkeypatch):
     root = data_dir("sf0.001")
     path = tempfile.mkdtemp(prefix="refresh-")
